@@ -40,3 +40,24 @@ def with_position(df: DataFrame, order_by: list, name: str = "position") -> Data
         .withColumn(name, (F.col("_offset") + F.col("_idx") + 1).cast("bigint"))
         .drop("_part", "_mono", "_idx", "_offset")
     )
+
+
+def running_total(df: DataFrame, order_col: str, value_col: str, bucket_col: str, name: str) -> DataFrame:
+    """Running sum of ``value_col`` in ``order_col`` order, as ``name``, in two levels.
+
+    Rows are grouped into buckets (``bucket_col``, e.g. the day of a timestamp,
+    monotone in ``order_col``). Within a bucket the running sum is a window
+    partitioned by the bucket; the bucket's starting offset is the running sum
+    of bucket totals, a window over one row per bucket. No step sees more than
+    one bucket's rows or the (small) table of bucket totals.
+    """
+    totals = df.groupBy(bucket_col).agg(F.sum(value_col).alias("_bucket_total"))
+    before = Window.orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(bucket_col, F.coalesce(F.sum("_bucket_total").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy(bucket_col).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        df.withColumn("_within", F.sum(value_col).over(within))
+        .join(offsets, bucket_col)
+        .withColumn(name, (F.col("_offset") + F.col("_within")).cast("bigint"))
+        .drop("_within", "_offset")
+    )
