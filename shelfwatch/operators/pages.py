@@ -126,18 +126,32 @@ PAGE_CARD_COUNTS = T.StructType([
 ])
 
 
+def spread(pages: DataFrame) -> DataFrame:
+    """Give the HTML parse at least one task per core.
+
+    Parsing is CPU-bound Python, so a scan that yields fewer partitions than
+    the cluster's parallelism (a few large row groups) is redistributed round
+    robin. Large inputs already come in many file splits and are left as they
+    are, so their HTML is never shuffled.
+    """
+    want = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < want:
+        return pages.repartition(want)
+    return pages
+
+
 def extract_cards(pages: DataFrame) -> DataFrame:
     """Raw card fields of every page, one row per card in document order.
 
     Only the four page columns cross into Python; Spark prunes the rest
     before the scan.
     """
-    return pages.select(*_PAGE_COLUMNS).mapInArrow(_cards_udf, RAW_CARDS)
+    return spread(pages.select(*_PAGE_COLUMNS)).mapInArrow(_cards_udf, RAW_CARDS)
 
 
 def page_card_counts(pages: DataFrame) -> DataFrame:
     """Cards per page: request_id, page_no, fetched_at, cards."""
-    return pages.select(*_PAGE_COLUMNS).mapInArrow(_count_udf, PAGE_CARD_COUNTS)
+    return spread(pages.select(*_PAGE_COLUMNS)).mapInArrow(_count_udf, PAGE_CARD_COUNTS)
 
 
 def page_yield(pages: DataFrame) -> DataFrame:
