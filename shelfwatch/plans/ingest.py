@@ -24,6 +24,7 @@ days in the batch.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,8 +83,15 @@ def title_bucket(buckets: int):
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
+    """Replace the partitions present in ``df``; others stay as they are.
+
+    The rebalance hint lets adaptive execution pack small partitions together
+    and split a skewed one before the write, so a day or bucket holding a
+    large share of the rows is written by several tasks and a small one by one.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
@@ -121,39 +129,52 @@ def fold_runs(spark: SparkSession, feed: DataFrame, store_dir: str, *, strict: b
     elif quarantine:
         write_quarantine(feed, store_dir)
 
-    saved = feed_ops.saved_rows(feed).withColumn("product_id", feed_ops.product_id("title")).checkpoint()
+    saved = feed_ops.saved_rows(feed).withColumn("product_id", feed_ops.product_id("title"))
+    saved = saved.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _fold_products(spark, saved, store_dir, buckets)
+        rows = saved.withColumn("run_date", F.to_date("observed_at")).select(*PRICE_HISTORY.fieldNames())
+        _fold_history(spark, feed, rows, store_dir)
+    finally:
+        saved.unpersist()
+    return feed_ops.saved_rows(feed).withColumn("product_id", feed_ops.product_id("title")).select(*HISTORY_COLUMNS)
+
 
-    # Product dimension: earliest sighting per title wins; only touched buckets are rewritten.
+def _fold_products(spark: SparkSession, saved: DataFrame, store_dir: str, buckets: int) -> None:
+    """Earliest sighting per title wins; only the touched title buckets are rewritten."""
     candidates = (
         feed_ops.first_sightings(saved)
         .withColumn("product_id", feed_ops.product_id("title"))
         .withColumn("title_bucket", title_bucket(buckets))
         .select(*PRODUCTS.fieldNames())
     )
-    buckets_touched = _touched(candidates, "title_bucket")
-    if buckets_touched:
-        current = read_products(spark, store_dir).where(F.col("title_bucket").isin(buckets_touched))
-        both = current.unionByName(candidates)
-        best = both.groupBy("title").agg(
-            F.min_by(F.struct(*PRODUCTS.fieldNames()), F.struct("first_seen", "first_seq")).alias("p")
-        )
-        merged = best.select("p.*").checkpoint()
-        _overwrite_partitions(merged, products_path(store_dir), "title_bucket")
-
-    # History: rewrite the touched days as (rows of other runs) + (rows of the runs folded now).
-    rows = saved.withColumn("run_date", F.to_date("observed_at")).select(*PRICE_HISTORY.fieldNames())
+    touched = _touched(candidates, "title_bucket")
+    if not touched:
+        return
+    current = read_products(spark, store_dir).where(F.col("title_bucket").isin(touched))
+    if current.isEmpty():
+        _overwrite_partitions(candidates, products_path(store_dir), "title_bucket")
+        return
+    best = current.unionByName(candidates).groupBy("title").agg(
+        F.min_by(F.struct(*PRODUCTS.fieldNames()), F.struct("first_seen", "first_seq")).alias("p")
+    )
+    # Materialise before overwriting the buckets it was read from.
+    _overwrite_partitions(best.select("p.*").checkpoint(), products_path(store_dir), "title_bucket")
+
+
+def _fold_history(spark: SparkSession, feed: DataFrame, rows: DataFrame, store_dir: str) -> None:
+    """Rewrite the touched days as (rows of other runs) + (rows of the runs folded now)."""
     days = _touched(rows, "run_date")
-    if days:
-        runs_now = feed.select("observed_at").distinct()
-        kept = (
-            read_history(spark, store_dir)
-            .where(F.col("run_date").isin(days))
-            .join(runs_now, "observed_at", "left_anti")
-            .select(*PRICE_HISTORY.fieldNames())
-        )
-        new_days = kept.unionByName(rows).checkpoint()
-        _overwrite_partitions(new_days, history_path(store_dir), "run_date")
-    return rows.select(*HISTORY_COLUMNS)
+    if not days:
+        return
+    current = read_history(spark, store_dir).where(F.col("run_date").isin(days))
+    if current.isEmpty():
+        _overwrite_partitions(rows, history_path(store_dir), "run_date")
+        return
+    runs_now = feed.select("observed_at").distinct()
+    kept = current.join(runs_now, "observed_at", "left_anti").select(*PRICE_HISTORY.fieldNames())
+    # Materialise before overwriting the days it was read from.
+    _overwrite_partitions(kept.unionByName(rows).checkpoint(), history_path(store_dir), "run_date")
 
 
 def merge_into_store(books: DataFrame, saved: DataFrame) -> DataFrame:
