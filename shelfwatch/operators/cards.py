@@ -18,7 +18,7 @@ from shelfwatch.functions import cleaning as C
 CARD_SEQ_STRIDE = 1_000_000
 
 
-def usable(df: DataFrame = None):
+def usable():
     """A card is usable when it has a title anchor and a price that parses."""
     return F.col("anchor_text").isNotNull() & F.coalesce(C.price_parses("price_text"), F.lit(False))
 

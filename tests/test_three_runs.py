@@ -1,6 +1,5 @@
 """The three-run case with hand-derived answers, and the fourth-run variations."""
 
-import os
 import tempfile
 
 import pytest
