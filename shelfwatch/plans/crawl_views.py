@@ -7,6 +7,8 @@ the same pages gives the same run.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from shelfwatch.sources import read_catalog_pages, read_crawl_requests, read_lis
 
 CARD_KEYS = ["request_id", "page_no", "card_pos"]
 
+log = logging.getLogger(__name__)
+
 
 def _cards(spark: SparkSession, folder: str) -> DataFrame:
     apply_session_conf(spark)
@@ -59,9 +63,17 @@ def running_yield(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """Pages each crawl request asks for, capped at fifty."""
+    """Pages each crawl request asks for, capped at fifty.
+
+    Requests asking for fewer than one page are reported as errors in the
+    log (their details are in :func:`invalid_page_requests`) and list no pages.
+    """
     apply_session_conf(spark)
-    return page_ops.page_manifest(read_crawl_requests(spark, folder))
+    requests = read_crawl_requests(spark, folder)
+    errors = page_ops.invalid_page_requests(requests).where(F.col("severity") == "error").count()
+    if errors:
+        log.error("%d crawl requests ask for fewer than one page; they list no pages", errors)
+    return page_ops.page_manifest(requests)
 
 
 def invalid_page_requests(spark: SparkSession, folder: str) -> DataFrame:
