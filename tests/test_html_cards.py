@@ -1,6 +1,8 @@
 """Card extraction: selector cases, and a render-then-extract round trip over landed cards."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfwatch.operators import cards as card_ops
@@ -132,3 +134,32 @@ def test_round_trip_over_landed_cards(spark, sf0001):
     assert got.exceptAll(want).count() == 0
     typed = card_ops.observations_from_cards(got)
     assert typed.count() == card_ops.drop_invalid_cards(want).count()
+
+
+def test_fast_and_standard_tokenisers_agree_on_every_landed_page(sf0001, odd):
+    import os
+
+    import pyarrow.parquet as pq
+
+    for folder in (sf0001, odd):
+        for name in ("catalog_pages", "pages"):
+            for html in pq.read_table(os.path.join(folder, f"{name}.parquet"), columns=["html"]).column("html").to_pylist():
+                if html is not None:
+                    assert page_cards(html) == page_cards(html, standard=True)
+
+
+# Made-up markup fragments, some deliberately broken, for the agreement check below.
+FRAGMENTS = [
+    CARD, "<p>", "</p>", "<div>", "</div>", "<h3>", "</h3>", '<a href="x" title="T&amp;U">', "</a>",
+    "<span>", "</span>", "text &lt; more", " < ", "<br>", "<br/>", "<p/>", "<!-- note -->", "<!DOCTYPE html>",
+    '<script>var s = "<p class=\'price_color\'>";</script>', "<style>p{}</style>", '<p class="price_color">',
+    '<p class="instock availability">', '<p class="star-rating Two">', '<article class="product_pod">',
+    "</article>", "<b>", "</b>", "<a title=x\"y>", "<p class==\"a\">", "</ p>", "<![CDATA[x]]>", "&amp;", "&#169;",
+]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=30))
+def test_tokenisers_agree_on_generated_markup(parts):
+    html = "".join(parts)
+    assert page_cards(html) == page_cards(html, standard=True)
