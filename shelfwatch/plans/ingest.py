@@ -110,13 +110,18 @@ def write_quarantine(feed: DataFrame, store_dir: str) -> None:
 
 
 def fold_runs(spark: SparkSession, feed: DataFrame, store_dir: str, *, strict: bool = False,
-              buckets: int = DEFAULT_TITLE_BUCKETS, quarantine: bool = True) -> DataFrame:
+              buckets: int = DEFAULT_TITLE_BUCKETS, quarantine: bool = True,
+              known_titles: DataFrame | None = None) -> DataFrame:
     """Fold whole runs of observations into the store and return the history rows written.
 
     A run is the set of rows sharing ``observed_at``; every run in ``feed``
     must be complete. Runs with a titled row lacking a price are rejected
     whole: with ``strict`` the call raises before writing anything, otherwise
     their rows go to quarantine and the other runs are saved.
+
+    ``known_titles`` (a ``title`` column) names products already held by a
+    read-only base dimension layered under this store: they are not added
+    to the store's own dimension, since the base row wins.
     """
     apply_session_conf(spark)
     checkpoint_dir(spark)
@@ -132,7 +137,7 @@ def fold_runs(spark: SparkSession, feed: DataFrame, store_dir: str, *, strict: b
     saved = feed_ops.saved_rows(feed).withColumn("product_id", feed_ops.product_id("title"))
     saved = saved.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _fold_products(spark, saved, store_dir, buckets)
+        _fold_products(spark, saved, store_dir, buckets, known_titles)
         rows = saved.withColumn("run_date", F.to_date("observed_at")).select(*PRICE_HISTORY.fieldNames())
         _fold_history(spark, feed, rows, store_dir)
     finally:
@@ -140,10 +145,14 @@ def fold_runs(spark: SparkSession, feed: DataFrame, store_dir: str, *, strict: b
     return feed_ops.saved_rows(feed).withColumn("product_id", feed_ops.product_id("title")).select(*HISTORY_COLUMNS)
 
 
-def _fold_products(spark: SparkSession, saved: DataFrame, store_dir: str, buckets: int) -> None:
+def _fold_products(spark: SparkSession, saved: DataFrame, store_dir: str, buckets: int,
+                   known_titles: DataFrame | None = None) -> None:
     """Earliest sighting per title wins; only the touched title buckets are rewritten."""
+    firsts = feed_ops.first_sightings(saved)
+    if known_titles is not None:
+        firsts = firsts.join(known_titles.select("title"), "title", "left_anti")
     candidates = (
-        feed_ops.first_sightings(saved)
+        firsts
         .withColumn("product_id", feed_ops.product_id("title"))
         .withColumn("title_bucket", title_bucket(buckets))
         .select(*PRODUCTS.fieldNames())

@@ -115,15 +115,26 @@ def test_merge_keeps_store_rows_and_numbers_new_titles_uniquely(spark, sf0001):
 def test_scrape_run_folds_every_saved_observation(spark, sf001):
     d = tempfile.mkdtemp(prefix="store-", dir=spark.sparkContext.getCheckpointDir().replace("file:", ""))
     report = scrape.run_scrape_job(spark, sf001, store_dir=d)
-    stored = spark.read.parquet(os.path.join(sf001, "price_store.parquet")).count()
     saved = report.agg(F.sum("saved")).first()[0]
-    assert ingest.read_history(spark, d).count() == stored + saved
+    assert ingest.read_history(spark, d).count() == saved
     obs = crawl_views.extract_observations(spark, sf001)
     assert report.agg(F.sum("extracted")).first()[0] == obs.count()
-    # The last run's standing changes equal the change report over the whole store after the fold.
-    last = report.orderBy(F.desc("observed_at")).first()
-    hist = ingest.read_history(spark, d)
+    # Stored titles are not added to the new dimension; every other saved title is.
+    books = read_book_store(spark, sf001)
+    products = ingest.read_products(spark, d)
+    assert products.join(books, "title", "left_semi").count() == 0
+    new_titles = obs.where(F.length("title") > 0).select("title").distinct().join(books, "title", "left_anti")
+    assert products.count() == new_titles.count()
+    # The last run's standing changes equal the change report over stored and new history together.
+    last = report.where("status = 'ok'").orderBy(F.desc("observed_at")).first()
+    hist = ingest.read_history(spark, d).select("title", "observed_at", "seq", "price").unionByName(
+        scrape.base_history(books, spark.read.parquet(os.path.join(sf001, "price_store.parquet")))
+    )
     assert last.changes == feed_ops.title_price_changes(hist).count()
+    # Requests asking for fewer than one page are reported as errors.
+    requests = pq.read_table(os.path.join(sf001, "crawl_requests.parquet")).to_pylist()
+    bad = {r["request_id"] for r in requests if r["landing"] == "html" and r["pages_requested"] < 1}
+    assert {r.request_id for r in report.where("status = 'error'").collect()} == bad
 
 
 def test_dashboard_panels_agree_with_the_views(spark, sf0001):
