@@ -33,7 +33,9 @@ from shelfwatch.operators.quality import ConstraintViolation
 from shelfwatch.schemas import BOOK_SNAPSHOTS, PRICE_HISTORY, PRODUCTS
 from shelfwatch.session import apply_session_conf, checkpoint_dir
 
-#: Number of hash buckets of the product dimension.
+#: Number of hash buckets of the product dimension. It is fixed when a store is
+#: created (a title's bucket depends on it). A fold rewrites every bucket its
+#: new titles fall in, so a large dimension wants more buckets.
 DEFAULT_TITLE_BUCKETS = 64
 
 HISTORY_COLUMNS = ["product_id", "title", "observed_at", "seq", "price", "availability"]
