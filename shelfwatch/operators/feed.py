@@ -62,14 +62,15 @@ def invalid_runs(feed: DataFrame) -> DataFrame:
     return feed.where(_titled() & _null_price()).select("observed_at").distinct()
 
 
-def saved_rows(feed: DataFrame) -> DataFrame:
+def saved_rows(feed: DataFrame, invalid: DataFrame | None = None) -> DataFrame:
     """Titled rows of valid runs, repeats kept.
 
-    The invalid-run list is one row per bad run; adaptive execution broadcasts
-    it when it is measured small and otherwise shuffles both sides, splitting
-    a very large run's partition.
+    The invalid-run list (``invalid``, else computed from ``feed``) is one row
+    per bad run; adaptive execution broadcasts it when it is measured small and
+    otherwise shuffles both sides, splitting a very large run's partition.
     """
-    return feed.where(_titled()).join(invalid_runs(feed), "observed_at", "left_anti")
+    bad = invalid_runs(feed) if invalid is None else invalid
+    return feed.where(_titled()).join(bad, "observed_at", "left_anti")
 
 
 def first_sightings(saved: DataFrame) -> DataFrame:

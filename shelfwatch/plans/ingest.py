@@ -104,9 +104,10 @@ def _touched(df: DataFrame, col: str) -> list:
     return [r[0] for r in df.select(col).distinct().collect()]
 
 
-def write_quarantine(feed: DataFrame, store_dir: str) -> None:
+def write_quarantine(feed: DataFrame, store_dir: str, invalid: DataFrame | None = None) -> None:
     """Write every row of a rejected run to the quarantine folder, partitioned by run day."""
-    bad = feed.join(feed_ops.invalid_runs(feed), "observed_at", "left_semi")
+    runs = feed_ops.invalid_runs(feed) if invalid is None else invalid
+    bad = feed.join(runs, "observed_at", "left_semi")
     rows = bad.withColumn("run_date", F.to_date("observed_at"))
     _overwrite_partitions(rows, quarantine_path(store_dir), "run_date")
 
@@ -129,21 +130,24 @@ def fold_runs(spark: SparkSession, feed: DataFrame, store_dir: str, *, strict: b
     checkpoint_dir(spark)
     init_tables(spark, store_dir)
     feed = conform_feed(feed)
-    if strict:
-        bad = feed_ops.invalid_runs(feed).limit(1).count()
-        if bad:
-            raise ConstraintViolation("a run has a titled row without a price; nothing was saved")
-    elif quarantine:
-        write_quarantine(feed, store_dir)
-
-    saved = feed_ops.saved_rows(feed).withColumn("product_id", feed_ops.product_id("title"))
-    saved = saved.persist(StorageLevel.MEMORY_AND_DISK)
+    # One row per rejected run: small, and read three times below.
+    invalid = feed_ops.invalid_runs(feed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _fold_products(spark, saved, store_dir, buckets, known_titles)
-        rows = saved.withColumn("run_date", F.to_date("observed_at")).select(*PRICE_HISTORY.fieldNames())
-        _fold_history(spark, feed, rows, store_dir)
+        any_invalid = not invalid.isEmpty()
+        if strict and any_invalid:
+            raise ConstraintViolation("a run has a titled row without a price; nothing was saved")
+        if quarantine and any_invalid:
+            write_quarantine(feed, store_dir, invalid)
+        saved = feed_ops.saved_rows(feed, invalid).withColumn("product_id", feed_ops.product_id("title"))
+        saved = saved.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _fold_products(spark, saved, store_dir, buckets, known_titles)
+            rows = saved.withColumn("run_date", F.to_date("observed_at")).select(*PRICE_HISTORY.fieldNames())
+            _fold_history(spark, feed, rows, store_dir)
+        finally:
+            saved.unpersist()
     finally:
-        saved.unpersist()
+        invalid.unpersist()
     return feed_ops.saved_rows(feed).withColumn("product_id", feed_ops.product_id("title")).select(*HISTORY_COLUMNS)
 
 
@@ -158,19 +162,23 @@ def _fold_products(spark: SparkSession, saved: DataFrame, store_dir: str, bucket
         .withColumn("product_id", feed_ops.product_id("title"))
         .withColumn("title_bucket", title_bucket(buckets))
         .select(*PRODUCTS.fieldNames())
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    touched = _touched(candidates, "title_bucket")
-    if not touched:
-        return
-    current = read_products(spark, store_dir).where(F.col("title_bucket").isin(touched))
-    if current.isEmpty():
-        _overwrite_partitions(candidates, products_path(store_dir), "title_bucket")
-        return
-    best = current.unionByName(candidates).groupBy("title").agg(
-        F.min_by(F.struct(*PRODUCTS.fieldNames()), F.struct("first_seen", "first_seq")).alias("p")
-    )
-    # Materialise before overwriting the buckets it was read from.
-    _overwrite_partitions(best.select("p.*").checkpoint(), products_path(store_dir), "title_bucket")
+    try:
+        touched = _touched(candidates, "title_bucket")
+        if not touched:
+            return
+        current = read_products(spark, store_dir).where(F.col("title_bucket").isin(touched))
+        if current.isEmpty():
+            _overwrite_partitions(candidates, products_path(store_dir), "title_bucket")
+            return
+        best = current.unionByName(candidates).groupBy("title").agg(
+            F.min_by(F.struct(*PRODUCTS.fieldNames()), F.struct("first_seen", "first_seq")).alias("p")
+        )
+        # Materialise before overwriting the buckets it was read from.
+        _overwrite_partitions(best.select("p.*").checkpoint(), products_path(store_dir), "title_bucket")
+    finally:
+        candidates.unpersist()
 
 
 def _fold_history(spark: SparkSession, feed: DataFrame, rows: DataFrame, store_dir: str) -> None:
