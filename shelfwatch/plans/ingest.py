@@ -141,9 +141,9 @@ def fold_runs(spark: SparkSession, feed: DataFrame, store_dir: str, *, strict: b
         saved = feed_ops.saved_rows(feed, invalid).withColumn("product_id", feed_ops.product_id("title"))
         saved = saved.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            _fold_products(spark, saved, store_dir, buckets, known_titles)
+            add_new_products(spark, saved, store_dir, buckets, known_titles)
             rows = saved.withColumn("run_date", F.to_date("observed_at")).select(*PRICE_HISTORY.fieldNames())
-            _fold_history(spark, feed, rows, store_dir)
+            append_history(spark, feed, rows, store_dir)
         finally:
             saved.unpersist()
     finally:
@@ -151,7 +151,7 @@ def fold_runs(spark: SparkSession, feed: DataFrame, store_dir: str, *, strict: b
     return feed_ops.saved_rows(feed).withColumn("product_id", feed_ops.product_id("title")).select(*HISTORY_COLUMNS)
 
 
-def _fold_products(spark: SparkSession, saved: DataFrame, store_dir: str, buckets: int,
+def add_new_products(spark: SparkSession, saved: DataFrame, store_dir: str, buckets: int,
                    known_titles: DataFrame | None = None) -> None:
     """Earliest sighting per title wins; only the touched title buckets are rewritten."""
     firsts = feed_ops.first_sightings(saved)
@@ -181,7 +181,7 @@ def _fold_products(spark: SparkSession, saved: DataFrame, store_dir: str, bucket
         candidates.unpersist()
 
 
-def _fold_history(spark: SparkSession, feed: DataFrame, rows: DataFrame, store_dir: str) -> None:
+def append_history(spark: SparkSession, feed: DataFrame, rows: DataFrame, store_dir: str) -> None:
     """Rewrite the touched days as (rows of other runs) + (rows of the runs folded now)."""
     days = _touched(rows, "run_date")
     if not days:

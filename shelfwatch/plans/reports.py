@@ -50,7 +50,7 @@ class EmptyCatalogError(ValueError):
     """The store has no catalogue rows to export."""
 
 
-def _require_rows(df: DataFrame) -> None:
+def require_rows(df: DataFrame) -> None:
     if df.isEmpty():
         raise EmptyCatalogError("the catalogue is empty; run an ingest first")
 
@@ -99,7 +99,7 @@ def _positions_from_files(df: DataFrame) -> DataFrame:
 
 def write_catalog_csv(catalog: DataFrame, out_dir: str) -> None:
     """Write the catalogue CSV in title order (binary), ties by entry id."""
-    _require_rows(catalog)
+    require_rows(catalog)
     rows = ops.catalog_csv_rows(catalog).orderBy("title", "entry_id").drop("title", "entry_id")
     rows = rows.withColumnRenamed(ops.CATALOG_HEADERS[0], BOM + ops.CATALOG_HEADERS[0])
     rows.write.options(**CSV_OPTIONS).mode("errorifexists").csv(out_dir)
@@ -132,7 +132,7 @@ def export_catalog_csv(spark: SparkSession, folder: str, out_dir: str | None = N
 def export_catalog_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write the catalogue as a typed table in title order and return it read back."""
     catalog = store_catalog(spark, folder)
-    _require_rows(catalog)
+    require_rows(catalog)
     out_dir = out_dir or scratch_path(spark, "catalog_report")
     report = with_position(
         catalog.select(
@@ -152,7 +152,7 @@ def export_catalog_report(spark: SparkSession, folder: str, out_dir: str | None
 def export_history_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write every snapshot of every catalogue row, by title then time, and return it read back."""
     catalog = store_catalog(spark, folder)
-    _require_rows(catalog)
+    require_rows(catalog)
     history = _history(spark, folder)
     rows = store.full_history(catalog, history).select(
         "title",
