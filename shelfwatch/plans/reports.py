@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.display import (
     CHANGES_CUT,
-    CONSOLE_CUT,
     EXTREMES_CUT,
     LISTING_CUT,
     LOG_CUT,
@@ -69,7 +68,6 @@ def time_labels(spark: SparkSession, folder: str) -> DataFrame:
     h = _history(spark, folder)
     return h.select(
         "entry_id",
-        "observed_at",
         minute_label("observed_at").alias("minute_label"),
         day_label("observed_at").alias("day_label"),
         file_stamp("observed_at").alias("file_stamp"),
@@ -77,17 +75,21 @@ def time_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def truncate_titles(spark: SparkSession, folder: str) -> DataFrame:
-    """Per stored book, its title cut for each place it is shown."""
+    """Per stored book, its title cut for each place it is shown.
+
+    ``t35``, ``t50`` and ``t60`` are the dashboard cells (extremes, listing,
+    change panel), with an ellipsis when cut; ``t40`` (page title) and ``t45``
+    (run log) are plain cuts. Lengths count code points.
+    """
     apply_session_conf(spark)
     b = read_book_store(spark, folder)
     return b.select(
         "book_id",
-        truncate_col("title", EXTREMES_CUT).alias("extremes_cell"),
-        truncate_col("title", LISTING_CUT).alias("listing_cell"),
-        truncate_col("title", CHANGES_CUT).alias("changes_cell"),
-        truncate_col("title", CONSOLE_CUT, ellipsis=False).alias("console_line"),
-        truncate_col("title", PAGE_TITLE_CUT, ellipsis=False).alias("page_title"),
-        truncate_col("title", LOG_CUT, ellipsis=False).alias("log_line"),
+        truncate_col("title", EXTREMES_CUT).alias("t35"),
+        truncate_col("title", LISTING_CUT).alias("t50"),
+        truncate_col("title", CHANGES_CUT).alias("t60"),
+        truncate_col("title", PAGE_TITLE_CUT, ellipsis=False).alias("t40"),
+        truncate_col("title", LOG_CUT, ellipsis=False).alias("t45"),
     )
 
 
