@@ -62,7 +62,7 @@ JOBS = {
     "export_history_report": reports.export_history_report,
 }
 
-STREAM_ONLY = {"stream_price_changes", "stream_ingest", "stream_current_catalog", "series_json"}
+STREAM_ONLY = {"stream_price_changes", "stream_ingest", "stream_current_catalog", "stream_run_summary", "series_json"}
 
 
 def test_every_reference_sql_has_a_job():
