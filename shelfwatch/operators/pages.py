@@ -134,8 +134,13 @@ def spread(pages: DataFrame) -> DataFrame:
     robin. Large inputs already come in many file splits and are left as they
     are, so their HTML is never shuffled.
     """
-    want = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < want:
+    try:
+        want = pages.sparkSession.sparkContext.defaultParallelism
+        have = pages.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the underlying partitions keep the scan as it is.
+        return pages
+    if have < want:
         return pages.repartition(want)
     return pages
 

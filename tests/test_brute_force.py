@@ -156,3 +156,19 @@ def test_product_page_history_is_newest_first(spark, sf0001):
     assert [r.entry_id for r in rows] == [r.entry_id for r in hist.orderBy(F.desc("position")).collect()]
     trend = page.where("panel = 'trend'").first()
     assert trend.total == len(rows)
+
+
+def test_invalid_page_requests_and_manifest_cover_every_request(spark, sf001):
+    requests = pq.read_table(os.path.join(sf001, "crawl_requests.parquet")).to_pylist()
+    want = sorted(
+        (r["request_id"], "error" if r["pages_requested"] < 1 else "clamped")
+        for r in requests if r["pages_requested"] < 1 or r["pages_requested"] > 50
+    )
+    got = sorted((r.request_id, r.severity) for r in crawl_views.invalid_page_requests(spark, sf001).collect())
+    assert got == want
+    pages = {}
+    for r in crawl_views.page_manifest(spark, sf001).collect():
+        pages.setdefault(r.request_id, []).append(r.page_no)
+    for r in requests:
+        n = min(r["pages_requested"], 50)
+        assert sorted(pages.get(r["request_id"], [])) == list(range(1, n + 1))
