@@ -3,10 +3,10 @@
 Layout under a store folder:
 
 * ``products/``: one row per saved title (product_id, title, link, rating,
-  first_seen, first_seq), partitioned by ``title_bucket`` (a hash of the
-  title). The row holds the attributes of the title's earliest saved row, by
-  (observed_at, seq): in time order the first write wins, and a run that
-  lands late but happened earlier still supplies the first sighting.
+  first_seen, first_seq), partitioned by ``first_day``, the UTC day of the
+  first sighting. The row holds the attributes of the title's earliest saved
+  row, by (observed_at, seq): in time order the first write wins, and a run
+  that lands late but happened earlier still supplies the first sighting.
 * ``price_history/``: one row per saved observation (repeats kept),
   partitioned by ``run_date``, the UTC day of the run stamp.
 
@@ -18,8 +18,10 @@ the same runs again therefore rewrites them without duplicates, and a job
 lost half-way can simply be run again.
 
 Only the partitions a batch touches are read and rewritten; their keys are
-collected to the driver, bounded by the bucket count and by the number of
-days in the batch.
+collected to the driver, bounded by the number of days in the batch. New
+products land in the day of their first sighting, so a scheduled run adds to
+its own day; finding which titles are new reads only the title and
+first-sighting columns of the dimension and rewrites nothing else.
 """
 
 from __future__ import annotations
@@ -33,11 +35,6 @@ from shelfwatch.operators.quality import ConstraintViolation
 from shelfwatch.schemas import BOOK_SNAPSHOTS, PRICE_HISTORY, PRODUCTS
 from shelfwatch.session import apply_session_conf, checkpoint_dir
 
-#: Number of hash buckets of the product dimension. It is fixed when a store is
-#: created (a title's bucket depends on it). A fold rewrites every bucket its
-#: new titles fall in, so a large dimension wants more buckets.
-DEFAULT_TITLE_BUCKETS = 64
-
 HISTORY_COLUMNS = ["product_id", "title", "observed_at", "seq", "price", "availability"]
 
 
@@ -55,7 +52,7 @@ def quarantine_path(store_dir: str) -> str:
 
 def init_tables(spark: SparkSession, store_dir: str) -> None:
     """Create both tables when absent; safe to repeat (``mode('ignore')``)."""
-    spark.createDataFrame([], PRODUCTS).write.mode("ignore").partitionBy("title_bucket").parquet(
+    spark.createDataFrame([], PRODUCTS).write.mode("ignore").partitionBy("first_day").parquet(
         products_path(store_dir)
     )
     spark.createDataFrame([], PRICE_HISTORY).write.mode("ignore").partitionBy("run_date").parquet(
@@ -80,10 +77,6 @@ def conform_feed(df: DataFrame) -> DataFrame:
     ])
 
 
-def title_bucket(buckets: int):
-    return F.pmod(F.xxhash64("title"), F.lit(buckets)).cast("int")
-
-
 def _overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Replace the partitions present in ``df``; others stay as they are.
 
@@ -113,7 +106,7 @@ def write_quarantine(feed: DataFrame, store_dir: str, invalid: DataFrame | None
 
 
 def fold_runs(spark: SparkSession, feed: DataFrame, store_dir: str, *, strict: bool = False,
-              buckets: int = DEFAULT_TITLE_BUCKETS, quarantine: bool = True,
+              quarantine: bool = True,
               known_titles: DataFrame | None = None) -> DataFrame:
     """Fold whole runs of observations into the store and return the history rows written.
 
@@ -141,7 +134,7 @@ def fold_runs(spark: SparkSession, feed: DataFrame, store_dir: str, *, strict: b
         saved = feed_ops.saved_rows(feed, invalid).withColumn("product_id", feed_ops.product_id("title"))
         saved = saved.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            add_new_products(spark, saved, store_dir, buckets, known_titles)
+            add_new_products(spark, saved, store_dir, known_titles)
             rows = saved.withColumn("run_date", F.to_date("observed_at")).select(*PRICE_HISTORY.fieldNames())
             append_history(spark, feed, rows, store_dir)
         finally:
@@ -151,34 +144,53 @@ def fold_runs(spark: SparkSession, feed: DataFrame, store_dir: str, *, strict: b
     return feed_ops.saved_rows(feed).withColumn("product_id", feed_ops.product_id("title")).select(*HISTORY_COLUMNS)
 
 
-def add_new_products(spark: SparkSession, saved: DataFrame, store_dir: str, buckets: int,
-                   known_titles: DataFrame | None = None) -> None:
-    """Earliest sighting per title wins; only the touched title buckets are rewritten."""
+def add_new_products(spark: SparkSession, saved: DataFrame, store_dir: str,
+                     known_titles: DataFrame | None = None) -> None:
+    """Add titles seen for the first time, or seen earlier than recorded; the earliest sighting wins.
+
+    The batch's first sightings are compared with the stored rows of the same
+    titles (a semi join reading only the title and sighting columns). A
+    sighting wins when the title is not stored or its (first_seen, first_seq)
+    is earlier. Only the days a winner moves into or out of are rewritten.
+    """
     firsts = feed_ops.first_sightings(saved)
     if known_titles is not None:
         firsts = firsts.join(known_titles.select("title"), "title", "left_anti")
     candidates = (
-        firsts
-        .withColumn("product_id", feed_ops.product_id("title"))
-        .withColumn("title_bucket", title_bucket(buckets))
+        firsts.withColumn("product_id", feed_ops.product_id("title"))
+        .withColumn("first_day", F.to_date("first_seen"))
         .select(*PRODUCTS.fieldNames())
+    )
+    stored = (
+        read_products(spark, store_dir)
+        .select("title", F.col("first_seen").alias("_seen"), F.col("first_seq").alias("_seq"),
+                F.col("first_day").alias("_day"))
+        .join(candidates.select("title"), "title", "left_semi")
+    )
+    lowest = F.lit(-(2**63)).cast("bigint")
+    earlier = (F.col("first_seen") < F.col("_seen")) | (
+        (F.col("first_seen") == F.col("_seen"))
+        & (F.coalesce("first_seq", lowest) < F.coalesce("_seq", lowest))
+    )
+    winners = (
+        candidates.join(stored, "title", "left")
+        .where(F.col("_seen").isNull() | earlier)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
-        touched = _touched(candidates, "title_bucket")
-        if not touched:
+        days = set(_touched(winners, "first_day")) | set(_touched(winners.where(F.col("_day").isNotNull()), "_day"))
+        if not days:
             return
-        current = read_products(spark, store_dir).where(F.col("title_bucket").isin(touched))
+        new_rows = winners.select(*PRODUCTS.fieldNames())
+        current = read_products(spark, store_dir).where(F.col("first_day").isin(sorted(days)))
         if current.isEmpty():
-            _overwrite_partitions(candidates, products_path(store_dir), "title_bucket")
+            _overwrite_partitions(new_rows, products_path(store_dir), "first_day")
             return
-        best = current.unionByName(candidates).groupBy("title").agg(
-            F.min_by(F.struct(*PRODUCTS.fieldNames()), F.struct("first_seen", "first_seq")).alias("p")
-        )
-        # Materialise before overwriting the buckets it was read from.
-        _overwrite_partitions(best.select("p.*").checkpoint(), products_path(store_dir), "title_bucket")
+        kept = current.join(winners.select("title"), "title", "left_anti")
+        # Materialise before overwriting the days it was read from.
+        _overwrite_partitions(kept.unionByName(new_rows).checkpoint(), products_path(store_dir), "first_day")
     finally:
-        candidates.unpersist()
+        winners.unpersist()
 
 
 def append_history(spark: SparkSession, feed: DataFrame, rows: DataFrame, store_dir: str) -> None:

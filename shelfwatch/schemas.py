@@ -82,7 +82,8 @@ RAW_CARDS = T.StructType([
     T.StructField("rating_classes", T.ArrayType(T.StringType())),
 ])
 
-#: Product dimension written by ingest: one row per saved title.
+#: Product dimension written by ingest: one row per saved title, partitioned
+#: by the UTC day of its first sighting.
 PRODUCTS = T.StructType([
     T.StructField("product_id", T.StringType()),
     T.StructField("title", T.StringType()),
@@ -90,7 +91,7 @@ PRODUCTS = T.StructType([
     T.StructField("rating", T.IntegerType()),
     T.StructField("first_seen", T.TimestampType()),
     T.StructField("first_seq", T.LongType()),
-    T.StructField("title_bucket", T.IntegerType()),
+    T.StructField("first_day", T.DateType()),
 ])
 
 #: Append-only price history written by ingest, partitioned by run day.
