@@ -14,8 +14,10 @@ Writes replace whole partitions (dynamic partition overwrite). A partition's
 new content is its current rows, minus the rows of any run being written,
 plus the new rows; it is checkpointed to the shared checkpoint folder before
 the overwrite so that the write never reads the files it replaces. Folding
-the same runs again therefore rewrites them without duplicates, and a job
-lost half-way can simply be run again.
+the same runs again therefore rewrites them without duplicates. Lost
+executors only cost task retries, since the new content comes from the
+checkpoint; the final commit that swaps partitions is not atomic on plain
+Parquet, so a failure inside that commit needs the touched days restored.
 
 Only the partitions a batch touches are read and rewritten; their keys are
 collected to the driver, bounded by the number of days in the batch. New
