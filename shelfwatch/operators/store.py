@@ -34,20 +34,30 @@ def oldest_first():
     return Window.partitionBy("book_id").orderBy(F.asc("observed_at"), F.asc("entry_id"))
 
 
-def latest_rows(history: DataFrame) -> DataFrame:
-    """Each book's snapshots at its latest ``observed_at``; ties kept (``rank``)."""
+def latest_rows(history: DataFrame, ties: str = "all") -> DataFrame:
+    """Each book's snapshots at its latest ``observed_at``.
+
+    ``ties="all"`` keeps every snapshot of a book at that instant (``rank``),
+    so a book listed twice in its latest run appears twice; ``ties="last"``
+    keeps only the newest of them (highest ``entry_id``).
+    """
+    if ties == "last":
+        rn = F.row_number().over(newest_first())
+        return history.withColumn("_rk", rn).where(F.col("_rk") == 1).drop("_rk")
+    if ties != "all":
+        raise ValueError("ties must be 'all' or 'last'")
     latest = Window.partitionBy("book_id").orderBy(F.desc("observed_at"))
     return history.withColumn("_rk", F.rank().over(latest)).where(F.col("_rk") == 1).drop("_rk")
 
 
-def current_catalog(books: DataFrame, history: DataFrame) -> DataFrame:
+def current_catalog(books: DataFrame, history: DataFrame, ties: str = "all") -> DataFrame:
     """Every stored book with its latest price, availability and time.
 
     A book without history is absent. Output: book_id, title, link, rating,
     first_seen, current_price, availability, last_updated, entry_id,
-    last_updated_text.
+    last_updated_text. See :func:`latest_rows` for ``ties``.
     """
-    latest = latest_rows(history)
+    latest = latest_rows(history, ties)
     return latest.join(books, "book_id").select(
         "book_id",
         "title",

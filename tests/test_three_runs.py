@@ -126,3 +126,20 @@ def test_run_by_run_equals_one_shot_and_replay_is_safe(spark):
     ingest.fold_runs(spark, feed(spark, [r for r in rows if r[0] == TIE_RUN[0][0]]), stepwise)  # replay
     for read in (ingest.read_history, ingest.read_products):
         assert sorted(map(tuple, read(spark, one_shot).collect())) == sorted(map(tuple, read(spark, stepwise).collect()))
+
+
+def test_catalogue_ties_all_or_last(spark):
+    rows = THREE_RUNS + TIE_RUN
+    saved = ops.saved_rows(feed(spark, rows))
+    hist = saved.select(
+        F.xxhash64("title").alias("book_id"), F.col("seq").alias("entry_id"), "observed_at", "price", "availability",
+        F.lit(None).cast("string").alias("observed_text"),
+    )
+    books = saved.select(F.xxhash64("title").alias("book_id"), "title", "link", "rating",
+                         F.col("observed_at").alias("first_seen")).dropDuplicates(["book_id"])
+    assert store.current_catalog(books, hist).count() == 6
+    last = store.current_catalog(books, hist, ties="last")
+    assert last.count() == 5
+    assert last.where("title = 'Alpha'").first().current_price == 16.0
+    with pytest.raises(ValueError):
+        store.latest_rows(hist, ties="first")
