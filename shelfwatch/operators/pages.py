@@ -149,7 +149,9 @@ def extract_cards(pages: DataFrame) -> DataFrame:
     """Raw card fields of every page, one row per card in document order.
 
     Only the four page columns cross into Python; Spark prunes the rest
-    before the scan.
+    before the scan. Arrow batches into the parser are bounded in bytes by
+    ``spark.sql.execution.arrow.maxBytesPerBatch`` (64 MB by default), so
+    large pages do not make large batches.
     """
     return spread(pages.select(*_PAGE_COLUMNS)).mapInArrow(_cards_udf, RAW_CARDS)
 
