@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions.cleaning import is_titled
 from shelfwatch.functions.money import price_difference
-from shelfwatch.operators.ordering import running_total
+from shelfwatch.operators.ordering import rows_at_latest, running_total
 
 
 
@@ -94,9 +94,8 @@ def first_sightings(saved: DataFrame) -> DataFrame:
 
 
 def newest_rows_by_title(saved: DataFrame) -> DataFrame:
-    """Each title's saved rows at its latest run, ties and repeats kept."""
-    latest = Window.partitionBy("title").orderBy(F.desc("observed_at"))
-    return saved.withColumn("_rk", F.rank().over(latest)).where(F.col("_rk") == 1).drop("_rk")
+    """Each title's saved rows at its latest run, ties and repeats kept (skew-safe, see ``rows_at_latest``)."""
+    return rows_at_latest(saved, ["title"], "observed_at").select(*saved.columns)
 
 
 def feed_current_catalog(saved: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwatch.functions.money import price_difference
+from shelfwatch.operators.ordering import rows_at_latest
 
 
 def newest_first():
@@ -46,8 +47,7 @@ def latest_rows(history: DataFrame, ties: str = "all") -> DataFrame:
         return history.withColumn("_rk", rn).where(F.col("_rk") == 1).drop("_rk")
     if ties != "all":
         raise ValueError("ties must be 'all' or 'last'")
-    latest = Window.partitionBy("book_id").orderBy(F.desc("observed_at"))
-    return history.withColumn("_rk", F.rank().over(latest)).where(F.col("_rk") == 1).drop("_rk")
+    return rows_at_latest(history, ["book_id"], "observed_at").select(*history.columns)
 
 
 def current_catalog(books: DataFrame, history: DataFrame, ties: str = "all") -> DataFrame:
