@@ -172,3 +172,11 @@ def test_invalid_page_requests_and_manifest_cover_every_request(spark, sf001):
     for r in requests:
         n = min(r["pages_requested"], 50)
         assert sorted(pages.get(r["request_id"], [])) == list(range(1, n + 1))
+
+
+def test_merge_assigns_the_same_ids_when_run_again(spark, odd):
+    first = store_jobs.merge_snapshots_into_store(spark, odd)
+    second = store_jobs.merge_snapshots_into_store(spark, odd)
+    a = sorted((r.title, r.book_id) for r in first.where("source = 'new'").collect())
+    b = sorted((r.title, r.book_id) for r in second.where("source = 'new'").collect())
+    assert a == b and len(a) > 0
