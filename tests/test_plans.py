@@ -42,3 +42,13 @@ def test_no_python_outside_page_extraction(spark, sf0001):
 def test_run_level_facts_aggregate_partially(spark, sf0001):
     p = plan(feed_views.reject_invalid_runs(spark, sf0001))
     assert "partial_count" in p
+
+
+def test_no_single_partition_step_in_catalogue_and_change_queries(spark, sf0001):
+    jobs = [
+        store_views.current_catalog, store_views.price_changes, store_views.full_history,
+        feed_views.feed_current_catalog, feed_views.feed_price_changes, feed_views.catalog_after_ingest,
+        feed_views.first_seen, feed_views.new_products,
+    ]
+    for job in jobs:
+        assert "SinglePartition" not in plan(job(spark, sf0001)), job.__name__
