@@ -74,14 +74,14 @@ class BenchmarkIndex:
         self.weights = np.maximum(1, 4 // np.maximum(held_by, 1)).astype(np.int32)
         self.marks = np.zeros(1 << 22, bool)
         self.marks[self.known & np.uint64((1 << 22) - 1)] = True
-        self.items: dict[int, list[tuple[int, np.ndarray, int]]] = {}
+        self.items: dict[int, list[tuple[int, set[int], int]]] = {}
         prints: dict[int, list[np.uint64]] = {}
         for (item_id, _), own, a, b in zip(items, per_item, first[:-1], first[1:], strict=True):
             if b > a and item_id is not None:
                 at = np.searchsorted(self.known, own)
                 sums = np.concatenate([[np.zeros(64, np.int32)], np.cumsum(_bits(hashes[a:b]) * self.weight(hashes[a:b])[:, None], axis=0, dtype=np.int32)])
                 total = int(self.weight(hashes[a:b]).sum())
-                self.items.setdefault(int(b - a), []).append((item_id, own, int(self.weights[at].sum())))
+                self.items.setdefault(int(b - a), []).append((item_id, set(at.tolist()), int(self.weights[at].sum())))
                 prints.setdefault(int(b - a), []).append(np.packbits(2 * sums[-1] > total).view(np.uint64)[0])
         self.prints = {n: np.array(x, np.uint64) for n, x in prints.items()}
         # By length: for each block and each of its 256 values, the items within two bits.
@@ -104,18 +104,20 @@ class BenchmarkIndex:
     def search(self, hashes: np.ndarray, hits: np.ndarray) -> list[tuple[int, int, float]]:
         """(item_id, first shingle, similarity) of the items found in one text, the best place of each."""
         found: dict[int, tuple[float, int]] = {}
+        which = np.searchsorted(self.known, hashes[hits]).tolist()
         # Only the surroundings of hits are fingerprinted: sums over the shingles within the longest window of one.
-        for length, items in self.items.items():
+        for length in self.items:
             span = min(length, len(hashes))
             steps = np.zeros(len(hashes) + 1, np.int64)
             np.add.at(steps, np.maximum(hits - span + 1, 0), 1)
             np.add.at(steps, hits + 1, -1)
             starts = np.flatnonzero(np.cumsum(steps)[: len(hashes) - span + 1] > 0)
             for part in np.array_split(starts, max(1, len(starts) // 20_000)):
-                self._windows(hashes, part, span, length, items, found)
+                self._windows(hashes, part, span, length, hits, which, found)
         return [(item_id, at, similarity) for item_id, (similarity, at) in sorted(found.items())]
 
-    def _windows(self, hashes, starts, span, length, items, found) -> None:
+    def _windows(self, hashes, starts, span, length, hits, which, found) -> None:
+        """Compare the windows that begin at ``starts``; ``which`` names the benchmark shingle of each hit."""
         if not len(starts):
             return
         low = int(starts[0])
@@ -130,15 +132,14 @@ class BenchmarkIndex:
             maybe = maybe | self.blocks[length][k][prints[:, k]]
         at, item = np.nonzero(maybe)
         distance = np.bitwise_count(prints.view(np.uint64)[at, 0] ^ self.prints[length][item])
-        order = np.argsort(distance, kind="stable")
-        for i in order[distance[order] <= RADIUS]:
-            item_id, own, total = items[item[i]]
-            start = int(starts[at[i]])
-            if found.get(item_id, (0.0, 0))[0] >= 1.0:
-                continue
-            shared = own[np.isin(own, hashes[start : start + span])]
-            similarity = int(self.weights[np.searchsorted(self.known, shared)].sum()) / total
-            if similarity >= MIN_SIMILARITY and (similarity, -start) > (found.get(item_id, (0.0, 0))[0], -found.get(item_id, (0.0, 0))[1]):
+        near_enough = np.flatnonzero(distance <= RADIUS)
+        begin = starts[at[near_enough]]
+        low, high = np.searchsorted(hits, begin), np.searchsorted(hits, begin + span)
+        for i, start, a, b in zip(item[near_enough].tolist(), begin.tolist(), low.tolist(), high.tolist(), strict=True):
+            item_id, own, total = self.items[length][i]
+            similarity = sum(int(self.weights[k]) for k in own.intersection(which[a:b])) / total
+            best, place = found.get(item_id, (0.0, 0))
+            if similarity >= MIN_SIMILARITY and (similarity, -start) > (best, -place):
                 found[item_id] = (similarity, start)
 
 
