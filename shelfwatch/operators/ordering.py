@@ -63,25 +63,14 @@ def running_total(df: DataFrame, order_col: str, value_col: str, bucket_col: str
     )
 
 
-#: Salt values used to spread one key's tied rows over several tasks.
-DEFAULT_SALTS = 16
-
-
-def rows_at_latest(df: DataFrame, keys: list, ts: str, salts: int = DEFAULT_SALTS) -> DataFrame:
+def rows_at_latest(df: DataFrame, keys: list, ts: str) -> DataFrame:
     """Every row of each key at the key's latest ``ts``, ties and exact copies kept.
 
-    A plain ``rank`` window would send all of a key's tied rows to one task;
-    if one group of copies held a large share of the rows, that task would
-    hold them all. Instead rows get a random salt: ``rank`` within (key,
-    salt) keeps each salt's latest rows (planned as a partial limit before
-    the shuffle), and a join with the per-key maximum on (key, ts) keeps
-    those at the key's overall latest instant. The maximum table has one row
-    per key; adaptive execution broadcasts it when it is small and otherwise
-    splits a skewed join partition. The salt is seeded, so a retried task
-    draws the same values.
+    A join with the per-key maximum keeps them. The maximum is summed up in
+    map tasks and has one row per key; adaptive execution broadcasts it when it
+    is small and otherwise splits a skewed join partition, so a group of copies
+    holding a large share of the rows is never in one task. A filter on a key
+    reaches both scans.
     """
-    salted = df.withColumn("_salt", F.floor(F.rand(seed=7) * F.lit(salts)).cast("int"))
-    within = Window.partitionBy(*keys, "_salt").orderBy(F.desc(ts))
-    candidates = salted.withColumn("_rk", F.rank().over(within)).where(F.col("_rk") == 1).drop("_rk", "_salt")
     latest = df.groupBy(*keys).agg(F.max(ts).alias(ts))
-    return candidates.join(latest, [*keys, ts])
+    return df.join(latest, [*keys, ts], "left_semi")

@@ -127,22 +127,14 @@ PAGE_CARD_COUNTS = T.StructType([
 
 
 def spread(pages: DataFrame) -> DataFrame:
-    """Give the HTML parse at least one task per core.
+    """Deal pages out evenly over the shuffle partitions before they are parsed.
 
-    Parsing is CPU-bound Python, so a scan that yields fewer partitions than
-    the cluster's parallelism (a few large row groups) is redistributed round
-    robin. Large inputs already come in many file splits and are left as they
-    are, so their HTML is never shuffled.
+    Parsing is CPU-bound Python and takes far longer than moving a page once,
+    while a scan may yield one task for many pages (a few large row groups) or
+    uneven ones.
     """
-    try:
-        want = pages.sparkSession.sparkContext.defaultParallelism
-        have = pages.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without access to the underlying partitions keep the scan as it is.
-        return pages
-    if have < want:
-        return pages.repartition(want)
-    return pages
+    tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return pages.repartition(tasks, "request_id", "page_no")
 
 
 def extract_cards(pages: DataFrame) -> DataFrame:

@@ -45,13 +45,13 @@ def column_widths(report: DataFrame) -> DataFrame:
     def text_len(c):
         return F.when(F.length(c) > 0, F.length(c))
 
-    def number_len(c):
-        return F.when(F.col(c).isNotNull() & (F.col(c) != 0), F.length(F.col(c).cast("string")))
+    def number_len(c, shown):
+        return F.when(F.col(c).isNotNull() & (F.col(c) != 0), F.length(shown))
 
     longest = report.agg(
         F.max(text_len("titulo")).alias("c0"),
-        F.max(number_len("precio")).alias("c1"),
-        F.max(number_len("rating")).alias("c2"),
+        F.max(number_len("precio", F.call_function("format_number", "precio", F.lit("0.0################")))).alias("c1"),
+        F.max(number_len("rating", F.col("rating").cast("string"))).alias("c2"),
         F.max(text_len("disponibilidad")).alias("c3"),
         F.max(text_len("ultima_actualizacion")).alias("c4"),
     )

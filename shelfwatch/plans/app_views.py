@@ -166,4 +166,5 @@ def product_detail_page(spark: SparkSession, folder: str, book_id: int | None =
     if book_id is None:
         row = history.agg(F.min("book_id").alias("b")).first()
         book_id = None if row is None else row["b"]
-    return product_page(books, history, book_id)
+    of_book = F.col("book_id") == F.lit(book_id).cast("bigint")
+    return product_page(books.where(of_book), history.where(of_book), book_id)

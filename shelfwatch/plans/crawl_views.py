@@ -108,15 +108,16 @@ def observations_from_pages(requests: DataFrame, pages: DataFrame, landing: str
                             link_prefix: str = C.DEFAULT_LINK_PREFIX) -> DataFrame:
     """Typed observations of the pages of crawl requests, in page and card order.
 
-    Only pages on a request's manifest count (the cap applies), failed
-    fetches are skipped, and a page landed twice yields its cards once.
+    Only pages that a request asked for count (the cap limits what is
+    fetched, not what is read), failed fetches are skipped, and a page landed twice yields its cards once.
     Output: observed_at (the request's ``requested_at``), seq, request_id,
     page_no, card_pos, title, price, availability, rating, link.
     """
     if landing is not None:
         requests = requests.where(F.col("landing") == landing)
-    manifest = page_ops.page_manifest(requests).select("request_id", "page_no")
-    wanted = page_ops.drop_failed_pages(pages).join(manifest, ["request_id", "page_no"], "left_semi")
+    asked = requests.select(F.col("request_id").alias("_request"), "pages_requested")
+    within = F.col("page_no").between(1, F.col("pages_requested"))
+    wanted = page_ops.drop_failed_pages(pages).join(asked, (F.col("request_id") == F.col("_request")) & within, "left_semi")
     raw = page_ops.extract_cards(wanted).dropDuplicates(CARD_KEYS)
     obs = card_ops.observations_from_cards(raw, link_prefix)
     stamped = obs.join(requests.select("request_id", F.col("requested_at").alias("observed_at")), "request_id")

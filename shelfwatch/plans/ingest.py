@@ -31,6 +31,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from shelfwatch.operators import feed as feed_ops
 from shelfwatch.operators.quality import ConstraintViolation
@@ -66,8 +67,13 @@ def read_products(spark: SparkSession, store_dir: str) -> DataFrame:
     return spark.read.schema(PRODUCTS).parquet(products_path(store_dir))
 
 
+def landed_path(store_dir: str) -> str:
+    return f"{store_dir.rstrip('/')}/landed_runs"
+
+
 def read_history(spark: SparkSession, store_dir: str) -> DataFrame:
-    return spark.read.schema(PRICE_HISTORY).parquet(history_path(store_dir))
+    """The price history; rows without a product only keep the place of a day that lost all its runs."""
+    return spark.read.schema(PRICE_HISTORY).parquet(history_path(store_dir)).where(F.col("product_id").isNotNull())
 
 
 def conform_feed(df: DataFrame) -> DataFrame:
@@ -100,11 +106,19 @@ def _touched(df: DataFrame, col: str) -> list:
 
 
 def write_quarantine(feed: DataFrame, store_dir: str, invalid: DataFrame | None = None) -> None:
-    """Write every row of a rejected run to the quarantine folder, partitioned by run day."""
+    """Write every row of a rejected run to the quarantine folder, partitioned by run day.
+
+    Rows of other runs that were rejected on the same days stay there.
+    """
     runs = feed_ops.invalid_runs(feed) if invalid is None else invalid
     bad = feed.join(runs, "observed_at", "left_semi")
     rows = bad.withColumn("run_date", F.to_date("observed_at"))
-    _overwrite_partitions(rows, quarantine_path(store_dir), "run_date")
+    spark, path = feed.sparkSession, quarantine_path(store_dir)
+    spark.createDataFrame([], rows.schema).write.mode("ignore").partitionBy("run_date").parquet(path)
+    held = spark.read.schema(rows.schema).parquet(path).where(F.col("run_date").isin(_touched(runs.select(F.to_date("observed_at").alias("d")), "d")))
+    kept = held.join(runs.select("observed_at"), "observed_at", "left_anti").select(*rows.columns)
+    # Materialise before overwriting the days it was read from.
+    _overwrite_partitions(kept.unionByName(rows).checkpoint(), path, "run_date")
 
 
 def fold_runs(spark: SparkSession, feed: DataFrame, store_dir: str, *, strict: bool = False,
@@ -115,7 +129,9 @@ def fold_runs(spark: SparkSession, feed: DataFrame, store_dir: str, *, strict: b
     A run is the set of rows sharing ``observed_at``; every run in ``feed``
     must be complete. Runs with a titled row lacking a price are rejected
     whole: with ``strict`` the call raises before writing anything, otherwise
-    their rows go to quarantine and the other runs are saved.
+    their rows go to quarantine and the other runs are saved. A row without
+    ``observed_at`` belongs to no run and fails the call before anything is
+    written.
 
     ``known_titles`` (a ``title`` column) names products already held by a
     read-only base dimension layered under this store: they are not added
@@ -125,6 +141,8 @@ def fold_runs(spark: SparkSession, feed: DataFrame, store_dir: str, *, strict: b
     checkpoint_dir(spark)
     init_tables(spark, store_dir)
     feed = conform_feed(feed)
+    if not feed.where(F.col("observed_at").isNull()).isEmpty():
+        raise ConstraintViolation("a row has no run stamp (observed_at); nothing was saved")
     # One row per rejected run: small, and read three times below.
     invalid = feed_ops.invalid_runs(feed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -196,8 +214,12 @@ def add_new_products(spark: SparkSession, saved: DataFrame, store_dir: str,
 
 
 def append_history(spark: SparkSession, feed: DataFrame, rows: DataFrame, store_dir: str) -> None:
-    """Rewrite the touched days as (rows of other runs) + (rows of the runs folded now)."""
-    days = _touched(rows, "run_date")
+    """Rewrite the days of the folded runs as (rows of other runs) + (rows of the runs folded now).
+
+    The days come from all runs of ``feed``, so a run that was saved before and
+    is now rejected loses its rows.
+    """
+    days = _touched(feed.select(F.to_date("observed_at").alias("run_date")), "run_date")
     if not days:
         return
     current = read_history(spark, store_dir).where(F.col("run_date").isin(days))
@@ -207,7 +229,29 @@ def append_history(spark: SparkSession, feed: DataFrame, rows: DataFrame, store_
     runs_now = feed.select("observed_at").distinct()
     kept = current.join(runs_now, "observed_at", "left_anti").select(*PRICE_HISTORY.fieldNames())
     # Materialise before overwriting the days it was read from.
-    _overwrite_partitions(kept.unionByName(rows).checkpoint(), history_path(store_dir), "run_date")
+    content = kept.unionByName(rows).checkpoint()
+    emptied = set(_touched(current, "run_date")) - set(_touched(content, "run_date"))
+    if emptied:
+        # Only partitions with rows are overwritten, so an emptied day gets a row without a product.
+        place = [tuple(day if f.name == "run_date" else None for f in PRICE_HISTORY.fields) for day in sorted(emptied)]
+        nullable = StructType([StructField(f.name, f.dataType) for f in PRICE_HISTORY.fields])
+        content = content.unionByName(spark.createDataFrame(place, nullable))
+    _overwrite_partitions(content, history_path(store_dir), "run_date")
+
+
+def land_runs(spark: SparkSession, batch: DataFrame, batch_id: int, store_dir: str) -> DataFrame:
+    """Keep a micro-batch's rows and return all landed rows of the runs it belongs to.
+
+    A run may arrive in several micro-batches. Each batch's rows are kept
+    under its id, so repeating a batch replaces its own part and no other.
+    """
+    apply_session_conf(spark)
+    rows = conform_feed(batch).withColumn("run_date", F.to_date("observed_at")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date", "batch_id").parquet(landed_path(store_dir))
+    runs = conform_feed(batch).select("observed_at").distinct()
+    days = _touched(runs.select(F.to_date("observed_at").alias("run_date")), "run_date")
+    landed = spark.read.schema(rows.schema).parquet(landed_path(store_dir)).where(F.col("run_date").isin(days))
+    return landed.join(runs, "observed_at", "left_semi").select(*BOOK_SNAPSHOTS.fieldNames())
 
 
 def merge_into_store(books: DataFrame, saved: DataFrame) -> DataFrame:

@@ -58,3 +58,11 @@ def test_empty_catalogue_is_refused_and_writes_nothing(spark):
     with pytest.raises(reports.EmptyCatalogError):
         reports.write_catalog_csv(catalog(spark, []), d)
     assert not os.path.exists(d)
+
+
+def test_large_prices_are_measured_in_plain_decimals(spark):
+    from shelfwatch.operators.reports import column_widths
+
+    report = spark.createDataFrame([("t", 123456789.12, 4, "a", "b")], "titulo string, precio double, rating int, disponibilidad string, ultima_actualizacion string")
+    widths = [r.width for r in column_widths(report).collect()]
+    assert widths[1] == 14

@@ -1,6 +1,6 @@
 """Physical plans: top-k pruned before the shuffle, filters and columns pushed to the scan, no Python off the extraction path."""
 
-from shelfwatch.plans import crawl_views, feed_views, reports, store_views
+from shelfwatch.plans import app_views, crawl_views, feed_views, reports, store_views
 
 
 def plan(df) -> str:
@@ -11,10 +11,21 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas
 
 
 def test_top_k_per_book_is_limited_before_the_shuffle(spark, sf0001):
-    for df in (store_views.price_changes(spark, sf0001), store_views.current_catalog(spark, sf0001)):
-        p = plan(df)
-        assert "WindowGroupLimit" in p
-        assert "Partial" in p
+    p = plan(store_views.price_changes(spark, sf0001))
+    assert "WindowGroupLimit" in p
+    assert "Partial" in p
+
+
+def test_latest_rows_come_from_a_partial_maximum_without_random_salt(spark, sf0001):
+    p = plan(store_views.current_catalog(spark, sf0001))
+    assert "partial_max" in p
+    assert "Window" not in p and "rand(" not in p
+
+
+def test_one_book_pages_filter_every_history_scan(spark, sf0001):
+    for job in (store_views.product_detail, app_views.product_detail_page):
+        scans = [line for line in plan(job(spark, sf0001, 68719476737)).splitlines() if "FileScan" in line and "price_store" in line]
+        assert scans and all("EqualTo(book_id,68719476737)" in line for line in scans), job.__name__
 
 
 def test_detail_lookup_pushes_the_book_filter_into_the_scan(spark, sf0001):
