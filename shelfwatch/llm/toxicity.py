@@ -18,6 +18,7 @@ rows get equal scores.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -175,6 +176,20 @@ def _odds(toxic: np.ndarray, other: np.ndarray, n_toxic: int, n_other: int) -> n
     return np.log((toxic + share) / n_toxic) - np.log((other + 1 - share) / n_other)
 
 
+def _suspicious(features: np.ndarray, first: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Inputs, masks and targets of the windows of each text that hold the most suspicious words.
+
+    A toxic text needs only one toxic window; all windows of another are harmless.
+    """
+    begin, size, text_of = _windows(first)
+    total = np.concatenate([[0.0], np.cumsum(np.maximum(features[:, 0], 0))])
+    order = np.lexsort((total[begin] - total[begin + size], text_of))
+    rank = np.arange(len(order)) - np.searchsorted(text_of, text_of[order])
+    chosen = order[rank < np.where(toxic[text_of[order]], 1, TRAINED_WINDOWS)]
+    x, mask = _gather(features, begin[chosen], size[chosen]) if len(chosen) else (np.zeros((WINDOW, 0, FEATURES), np.float32), np.zeros((WINDOW, 0), bool))
+    return x, mask, toxic[text_of[chosen]].astype(np.float32)
+
+
 class Classifier:
     """The trained network with its log-odds tables."""
 
@@ -183,43 +198,42 @@ class Classifier:
         n_toxic, n_other = int(toxic.sum()), int((~toxic).sum())
         if not n_toxic or not n_other:
             return
-        encoded = [t.encode() for t in texts]
-        offsets = np.concatenate([[0], np.cumsum([len(t) for t in encoded])])
-        whole = W.Texts(np.frombuffer(b"".join(encoded), np.uint8), offsets)
-        slots, starts, ends, first, trigrams = _units(whole)
-        text_of_word = np.repeat(np.arange(len(texts)), np.diff(first))
-        text_of_byte = np.repeat(np.arange(len(texts)), np.diff(offsets))
-
-        def count(units: np.ndarray, text_of: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-            distinct = np.unique((text_of.astype(np.int64) << bits) + units)
-            held, by = distinct & ((1 << bits) - 1), toxic[distinct >> bits]
-            return np.bincount(held[by], minlength=1 << bits), np.bincount(held[~by], minlength=1 << bits)
-
-        words, grams = count(slots, text_of_word, WORD_BITS), count(trigrams, text_of_byte, TRIGRAM_BITS)
-        self.word_odds = _odds(*words, n_toxic, n_other).astype(np.float32)
-        self.word_odds[sum(words) < 2] = 0
-        self.trigram_odds = _odds(*grams, n_toxic, n_other).astype(np.float32)
-
-        # Each text is trained on as if it had not been counted.
-        def without_own(counts, units, text_of):
-            own = toxic[text_of]
-            return _odds(counts[0][units] - own, counts[1][units] - ~own, n_toxic, n_other)
-
-        features = _features(without_own(words, slots, text_of_word), without_own(grams, trigrams, text_of_byte), starts, ends)
-        begin, size, text_of = _windows(first)
-        if not len(begin):
+        column = pa.array(texts, pa.large_string())
+        words = np.zeros((2, 1 << WORD_BITS), np.int32)
+        grams = np.zeros((2, 1 << TRIGRAM_BITS), np.int32)
+
+        def places(part: W.Texts, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Text of each word and of each byte in a slice."""
+            text = np.arange(len(part))
+            return np.repeat(text, np.diff(first)), np.repeat(text, np.diff(part.offsets))
+
+        # The sample is read in slices, once to count units and once to choose windows.
+        for at, part in W.slices(column):
+            slots, _, _, first, trigrams = _units(part)
+            for counts, units, text_of in zip((words, grams), (slots, trigrams), places(part, first), strict=True):
+                distinct = np.unique(text_of * counts.shape[1] + units)
+                text, unit = np.divmod(distinct, counts.shape[1])
+                np.add.at(counts, (toxic[at + text].astype(np.int8), unit), 1)
+        self.word_odds = _odds(words[1], words[0], n_toxic, n_other).astype(np.float32)
+        self.word_odds[words.sum(axis=0) < 2] = 0
+        self.trigram_odds = _odds(grams[1], grams[0], n_toxic, n_other).astype(np.float32)
+
+        chosen: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        for at, part in W.slices(column):
+            slots, starts, ends, first, trigrams = _units(part)
+            own = toxic[at : at + len(part)]
+            # Each text is trained on as if it had not been counted.
+            word_odds, trigram_odds = (
+                _odds(counts[1][units] - own[text_of], counts[0][units] - ~own[text_of], n_toxic, n_other)
+                for counts, units, text_of in zip((words, grams), (slots, trigrams), places(part, first), strict=True)
+            )
+            chosen.append(_suspicious(_features(word_odds, trigram_odds, starts, ends), first, own))
+        x, mask, target = (np.concatenate(parts, axis=axis) for parts, axis in zip(zip(*chosen, strict=True), (1, 1, 0), strict=True))
+        if not len(target):
             return
-        suspicion = np.concatenate([[0.0], np.cumsum(np.maximum(features[:, 0], 0))])
-        suspicion = suspicion[begin + size] - suspicion[begin]
-        order = np.lexsort((-suspicion, text_of))
-        rank = np.arange(len(order)) - np.searchsorted(text_of, text_of[order])
-        # A toxic text needs only one toxic window; all windows of another are harmless.
-        chosen = order[rank < np.where(toxic[text_of[order]], 1, TRAINED_WINDOWS)]
-        target = toxic[text_of[chosen]].astype(np.float32)
         weight = np.where(target > 0, max(1.0, 0.5 * (1 - target).sum() / max(1.0, target.sum())), 1.0).astype(np.float32)
-        x, mask = _gather(features, begin[chosen], size[chosen])
         self.network = Network()
-        self.network.train(x, mask, target, weight, epochs=max(4, min(200, EPOCHS * 4000 // len(chosen))))
+        self.network.train(x, mask, target, weight, epochs=max(4, min(200, EPOCHS * 4000 // len(target))))
 
     def score(self, texts: W.Texts) -> np.ndarray:
         """Score of each text: that of its most toxic window."""
