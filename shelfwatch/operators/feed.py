@@ -48,9 +48,9 @@ def drop_untitled(feed: DataFrame) -> DataFrame:
     return feed.where(_titled())
 
 
-def run_stats(feed: DataFrame) -> DataFrame:
-    """Per run: rows, titled rows and titled rows without a price."""
-    return feed.groupBy("observed_at").agg(
+def run_stats(feed: DataFrame, run: str = "observed_at") -> DataFrame:
+    """Per run (named by the column ``run``): rows, titled rows and titled rows without a price."""
+    return feed.groupBy(run).agg(
         F.count("*").alias("rows"),
         F.count_if(_titled()).alias("titled_rows"),
         F.count_if(_titled() & _null_price()).alias("null_price_rows"),

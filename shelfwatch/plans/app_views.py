@@ -33,8 +33,9 @@ from shelfwatch.functions.money import format_money, round_price
 from shelfwatch.functions.timefmt import day_label, minute_label
 from shelfwatch.operators import store
 from shelfwatch.operators.ordering import with_position
-from shelfwatch.session import apply_session_conf
-from shelfwatch.sources import read_book_store, read_price_store, store_books, store_history
+from shelfwatch.plans import scrape, store_views
+from shelfwatch.plans.live_store import store_tables
+from shelfwatch.session import scratch_path
 
 PANEL_SCHEMA = T.StructType([
     T.StructField("panel", T.StringType()),
@@ -66,11 +67,6 @@ def _panel(df: DataFrame, name: str, **cols) -> DataFrame:
     ])
 
 
-def _store(spark: SparkSession, folder: str):
-    apply_session_conf(spark)
-    return store_books(read_book_store(spark, folder)), store_history(read_price_store(spark, folder))
-
-
 def dashboard(books: DataFrame, history: DataFrame) -> DataFrame:
     """Panels ``listing`` (title order), ``change`` (largest first), ``summary``, ``dearest``, ``cheapest``."""
     catalog = store.current_catalog(books, history)
@@ -154,17 +150,30 @@ def product_page(books: DataFrame, history: DataFrame, book_id: int) -> DataFram
     return reduce(DataFrame.unionByName, [detail_rows, history_rows, series_rows, trend_rows])
 
 
-def dashboard_home(spark: SparkSession, folder: str) -> DataFrame:
-    """The dashboard's panels from one read of the store."""
-    books, history = _store(spark, folder)
-    return dashboard(books, history)
+def dashboard_home(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
+    """The dashboard's panels; with ``store_dir``, the runs ingested there are part of them."""
+    return dashboard(*store_tables(spark, folder, store_dir))
 
 
-def product_detail_page(spark: SparkSession, folder: str, book_id: int | None = None) -> DataFrame:
-    """The product page's panels; ``book_id`` defaults to the lowest stored id with history."""
-    books, history = _store(spark, folder)
+def product_detail_page(spark: SparkSession, folder: str, book_id: int | None = None, store_dir: str | None = None) -> DataFrame:
+    """The product page's panels; ``book_id`` defaults to the lowest id with history."""
+    books, history = store_tables(spark, folder, store_dir)
     if book_id is None:
         row = history.agg(F.min("book_id").alias("b")).first()
         book_id = None if row is None else row["b"]
     of_book = F.col("book_id") == F.lit(book_id).cast("bigint")
     return product_page(books.where(of_book), history.where(of_book), book_id)
+
+
+def refreshed_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard after its refresh button: the web refresh is saved, then all panels show its prices."""
+    store_dir = scratch_path(spark, "store")
+    scrape.web_refresh_run(spark, folder, store_dir)
+    return dashboard_home(spark, folder, store_dir)
+
+
+def scrape_change_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The change lines that the scheduled scrape prints once its runs are saved."""
+    store_dir = scratch_path(spark, "store")
+    scrape.run_scrape_job(spark, folder, store_dir)
+    return store_views.change_messages(spark, folder, store_dir)

@@ -60,7 +60,14 @@ def catalog_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def column_widths(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.column_widths(ops.catalog_report(store_catalog(spark, folder)))
+    """Display widths of the catalogue report's columns."""
+    return ops.column_widths(ops.catalog_report(store_catalog(spark, folder)).drop("entry_id"))
+
+
+def history_column_widths(spark: SparkSession, folder: str) -> DataFrame:
+    """Display widths of the history report's columns."""
+    rows = ops.history_report(store.full_history(store_catalog(spark, folder), _history(spark, folder)))
+    return ops.column_widths(rows, ops.HISTORY_HEADERS, ops.HISTORY_WIDTH_FLOORS)
 
 
 def time_labels(spark: SparkSession, folder: str) -> DataFrame:

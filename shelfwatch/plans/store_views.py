@@ -1,7 +1,8 @@
 """Views over the stored dimension (``book_store``) and history (``price_store``).
 
 These are the monitor's dashboard and detail-page queries. Each reads the two
-store tables from ``folder`` and returns a lazy DataFrame.
+store tables from ``folder`` and returns a lazy DataFrame. Those with a
+``store_dir`` also show the runs that were ingested into that folder.
 """
 
 from __future__ import annotations
@@ -21,15 +22,9 @@ from shelfwatch.functions.money import round_price as round_price_col
 from shelfwatch.functions.timefmt import iso_stamp_text, minute_label
 from shelfwatch.operators import store
 from shelfwatch.operators.ordering import with_position
+from shelfwatch.plans.live_store import store_tables
 from shelfwatch.session import apply_session_conf
-from shelfwatch.sources import read_book_store, read_price_store, store_books, store_history
-
-
-def _tables(spark: SparkSession, folder: str):
-    apply_session_conf(spark)
-    books = store_books(read_book_store(spark, folder))
-    history = store_history(read_price_store(spark, folder))
-    return books, history
+from shelfwatch.sources import read_book_store, read_price_store, store_history
 
 
 def _history(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,26 +32,26 @@ def _history(spark: SparkSession, folder: str) -> DataFrame:
     return store_history(read_price_store(spark, folder))
 
 
-def store_catalog(spark: SparkSession, folder: str) -> DataFrame:
+def store_catalog(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
     """Current catalogue of the store with its internal columns (see ``store.current_catalog``)."""
-    books, history = _tables(spark, folder)
+    books, history = store_tables(spark, folder, store_dir)
     return store.current_catalog(books, history)
 
 
-def current_catalog(spark: SparkSession, folder: str) -> DataFrame:
+def current_catalog(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
     """Every stored book at its latest snapshot time, ties kept."""
-    return store_catalog(spark, folder).drop("last_updated_text")
+    return store_catalog(spark, folder, store_dir).drop("last_updated_text")
 
 
-def price_changes(spark: SparkSession, folder: str) -> DataFrame:
+def price_changes(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
     """Books whose two newest snapshots differ in price."""
-    books, history = _tables(spark, folder)
+    books, history = store_tables(spark, folder, store_dir)
     return store.price_changes(books, history)
 
 
 def full_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each catalogue row joined with all snapshots of its book."""
-    books, history = _tables(spark, folder)
+    books, history = store_tables(spark, folder)
     return store.full_history(store.current_catalog(books, history), history).drop("observed_text")
 
 
@@ -146,7 +141,7 @@ def history_deltas(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def all_price_moves(spark: SparkSession, folder: str) -> DataFrame:
-    books, history = _tables(spark, folder)
+    books, history = store_tables(spark, folder)
     return store.all_price_moves(books, history)
 
 
@@ -156,9 +151,9 @@ def change_direction_labels(spark: SparkSession, folder: str) -> DataFrame:
     return d.select("entry_id", change_direction("delta").alias("direction"), change_amount("delta").alias("amount"))
 
 
-def change_messages(spark: SparkSession, folder: str) -> DataFrame:
+def change_messages(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
     """One run-log line per current price change."""
-    c = price_changes(spark, folder)
+    c = price_changes(spark, folder, store_dir)
     return c.select(
         "book_id",
         change_message_col("book_id", "title", "previous_price", "new_price", "difference").alias("message"),

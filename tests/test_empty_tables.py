@@ -11,7 +11,7 @@ from tests.test_reference_sql import JOBS
 
 EXPORTS = {"export_catalog_csv", "export_catalog_report", "export_history_report"}
 #: Jobs that return rows even for empty input: one row per rule, one row per report column.
-FIXED_ROWS = {"check_constraints": 5, "column_widths": 5}
+FIXED_ROWS = {"check_constraints": 5, "column_widths": 5, "history_column_widths": 4}
 
 
 @pytest.fixture(scope="module")

@@ -56,6 +56,7 @@ JOBS = {
     "drop_failed_pages": crawl_views.drop_failed_pages,
     "catalog_report": reports.catalog_report,
     "column_widths": reports.column_widths,
+    "history_column_widths": reports.history_column_widths,
     "time_labels": reports.time_labels,
     "truncate_title": reports.truncate_titles,
     "export_catalog_csv": reports.export_catalog_csv,
