@@ -5,13 +5,17 @@ is read as its lower-cased words with one separator between and an end mark;
 symbols are letters and classes of other bytes, and a byte within its class is
 coded by its frequency, so the score is a probability of the whole text.
 
-Every training text is counted in full: words, bytes and runs of
-six symbols are summed in tasks and then by key. A context of up to five symbols is kept if
-its next-symbol distribution diverges from that of its own suffix by more than
-``MIN_GAIN`` nats over all its occurrences (a likelihood-ratio test), and if it
-makes up ``MIN_SHARE`` of the corpus, which bounds the tree to
-``DEPTH / MIN_SHARE`` contexts whatever the corpus. Distributions are smoothed
-towards the suffix's.
+Every training text is counted in full: words, bytes and runs of ``DEPTH`` + 1
+symbols are summed in tasks and then by key. A context of up to ``DEPTH``
+symbols is kept if it was seen ``MIN_SEEN`` times and its next-symbol
+distribution diverges from that of its own suffix by more than ``MIN_GAIN``
+nats over all its occurrences (a likelihood-ratio test). Distributions are
+smoothed towards the suffix's.
+
+The tree grows with the corpus and is a table: for each run of symbols, the
+probability of its last one after the longest kept context. Runs that make up
+``FREQUENT_RUN_SHARE`` of the corpus are at most ``1 / FREQUENT_RUN_SHARE`` and
+are sent to the tasks; the occurrences of all others are joined with the table.
 
 Beside it stands a plain baseline: words scored by their counts plus one. The
 word counts grow with the corpus. Words that make up ``FREQUENT_SHARE`` are at
@@ -25,23 +29,23 @@ training text every distribution is uniform.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwatch.llm import words as W
 from shelfwatch.session import scratch_path
 
-DEPTH = 5
+DEPTH = 6
 MIN_GAIN = 10.0
-MIN_SHARE = 1e-5
+MIN_SEEN = 10
 #: Weight of the suffix's distribution, in occurrences.
 SMOOTHING = 8.0
 FREQUENT_SHARE = 1e-6
+FREQUENT_RUN_SHARE = 1e-7
 
 #: Symbols: 0 text boundary, 1 separator, then letters, digits, two groups of ASCII marks, leading and 16 groups of following UTF-8 bytes.
 K = 48
@@ -102,8 +106,9 @@ class _Counter:
     def __init__(self, kind: int, most: int = 500_000):
         self.kind, self.most, self.parts, self.size = kind, most, [], 0
 
-    def add(self, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
-        self.parts.append(np.unique(keys, return_counts=True))
+    def add(self, keys: np.ndarray, weight: int = 1) -> Iterator[pa.RecordBatch]:
+        distinct, counts = np.unique(keys, return_counts=True)
+        self.parts.append((distinct, counts * weight))
         self.size += len(self.parts[-1][0])
         if self.size > self.most:
             self._merge()
@@ -124,8 +129,11 @@ class _Counter:
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), self.kind, np.int32)), pa.array(keys.astype(np.uint64).view(np.int64)), pa.array(counts)], names=["kind", "code", "n"])
 
 
-def count_corpus(docs: DataFrame) -> DataFrame:
-    """(kind, code, n): how often each word, run of symbols and byte occurs in all of ``docs``, read from the shared folder."""
+def count_corpus(training: DataFrame, others: DataFrame) -> DataFrame:
+    """(kind, code, n): how often each word, run of symbols and byte occurs in all of ``training``, read from the shared folder.
+
+    Runs that only ``others`` hold are listed with a count of 0, so every run of either has a row.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = [_Counter(kind) for kind in (WORDS, GRAMS, BYTES)]
@@ -138,79 +146,83 @@ def count_corpus(docs: DataFrame) -> DataFrame:
         for counter in counters:
             yield from counter.flush()
 
-    path = scratch_path(docs.sparkSession, "suffix-model")
-    counted = docs.select("text").mapInArrow(count, "kind int, code long, n long").groupBy("kind", "code").agg(F.sum("n").alias("n"))
-    counted.write.parquet(path)
-    return docs.sparkSession.read.schema("kind int, code long, n long").parquet(path)
-
+    def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter = _Counter(GRAMS)
+        for batch in batches:
+            for _, texts in W.slices(batch.column(0)):
+                _, _, _, stream, predicted, _ = _read(texts)
+                yield from counter.add(_runs(stream, predicted), weight=0)
+        yield from counter.flush()
 
-@dataclass
-class SuffixTree:
-    """``child`` of each node by the next older symbol, ``log10`` of the next symbol at each node, and of a byte in its class.
+    path, schema = scratch_path(training.sparkSession, "suffix-model"), "kind int, code long, n long"
+    counted = training.select("text").mapInArrow(count, schema).unionByName(others.select("text").mapInArrow(list_runs, schema))
+    counted.groupBy("kind", "code").agg(F.sum("n").alias("n")).write.parquet(path)
+    return training.sparkSession.read.schema(schema).parquet(path)
 
-    Node 0 is the empty context; node 1 stands for "no such context" and leads to itself.
-    """
 
-    child: np.ndarray
-    log10: np.ndarray
-    byte_log10: np.ndarray
-
-    def score(self, kept: np.ndarray, stream: np.ndarray, predicted: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """log10 probability of each text."""
-        node = np.zeros(len(stream), np.int32)
-        longest = node.copy()
-        for back in range(1, DEPTH + 1):
-            node[back:] = self.child[node[back:], stream[:-back]]
-            np.copyto(longest, node, where=node != 1)
-        total = np.zeros(len(predicted) + 1)
-        np.cumsum(self.log10[longest, stream][predicted], dtype=np.float64, out=total[1:])
-        spelled = np.zeros(len(kept) + 1)
-        np.cumsum(self.byte_log10[kept], dtype=np.float64, out=spelled[1:])
-        return np.diff(total[offsets]) + np.diff(spelled[offsets - np.arange(len(offsets))])
-
-
-def grow_tree(counts: DataFrame) -> SuffixTree:
-    """The tree of all contexts that are frequent enough and diverge from their suffix."""
-    grams = counts.where(F.col("kind") == GRAMS)
-    total = grams.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+def byte_scores(counts: DataFrame) -> np.ndarray:
+    """``log10`` of each byte within its class."""
     per_byte = np.zeros(256)
     for row in counts.where(F.col("kind") == BYTES).collect():
         per_byte[row["code"]] = row["n"]
     lowered = np.unique(W.LOWER)
     in_class = np.bincount(SYMBOLS[lowered], per_byte[lowered] + 1, minlength=K)
-    byte_log10 = np.log10((per_byte + 1) / in_class[SYMBOLS])
+    return np.log10((per_byte + 1) / in_class[SYMBOLS])
+
 
-    root = np.full((1, K), 1 / K)
-    # Of each depth: contexts, their nodes and distributions.
-    contexts, nodes, smooth = np.zeros(1, np.int64), np.zeros(1, np.int32), root
-    children, distributions, size = [np.ones((2, K), np.int32)], [root, root], 2
+def run_scores(counts: DataFrame) -> DataFrame:
+    """(code, n, log): ``log10`` of each run's last symbol after the longest kept context, read from the shared folder.
+
+    Contexts grow by one symbol a step. One has at most ``K`` next symbols and
+    ``K`` longer contexts, so no key of these joins and windows is hot.
+    """
+    runs = counts.where(F.col("kind") == GRAMS)
+    total = runs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    scored = None
     for depth in range(DEPTH + 1):
-        context = F.floor(F.col("code") / K) % K**depth
-        by_next = grams.groupBy(context.alias("context"), (F.col("code") % K).alias("next")).agg(F.sum("n").alias("n"))
-        frequent = by_next.groupBy("context").agg(F.sum("n").alias("seen")).where(F.col("seen") >= MIN_SHARE * total)
-        found = by_next.join(frequent, "context").select("context", "next", "n").toPandas()
-        if not len(found):
-            break
-        suffixes, suffix_nodes, suffix_smooth = contexts, nodes, smooth
-        contexts, place = np.unique(found["context"].to_numpy(np.int64), return_inverse=True)
-        n = np.zeros((len(contexts), K))
-        np.add.at(n, (place, found["next"].to_numpy(np.int64)), found["n"].to_numpy(np.float64))
-        at = np.searchsorted(suffixes, contexts % K ** max(0, depth - 1))
-        parent = suffix_smooth[at]
-        smooth = (n + SMOOTHING * parent) / (n.sum(axis=1, keepdims=True) + SMOOTHING)
-        if depth == 0:
-            distributions[0] = smooth
+        here = runs.groupBy((F.col("code") % K ** (depth + 1)).alias("code")).agg(F.sum("n").alias("n"))
+        if scored is None:
+            scored = here.withColumn("p", (F.col("n") + SMOOTHING / K) / (total + SMOOTHING))
             continue
+        suffixes = scored.select(F.col("code").alias("suffix"), F.col("p").alias("shorter"))
+        context = Window.partitionBy("context")
+        smooth = (F.col("n") + SMOOTHING * F.col("shorter")) / (F.col("seen") + SMOOTHING)
+        gain = F.sum(F.col("n") * F.log(F.col("smooth") / F.col("shorter"))).over(context)
         # A context that says no more than its suffix keeps the suffix's distribution; longer ones may still diverge.
-        same = (n * np.log(smooth / parent)).sum(axis=1) < MIN_GAIN
-        smooth[same] = parent[same]
-        nodes = np.arange(size, size + len(contexts), dtype=np.int32)
-        children.append(np.ones((len(contexts), K), np.int32))
-        distributions.append(smooth)
-        links = np.concatenate(children)
-        links[suffix_nodes[at], contexts // K ** (depth - 1)] = nodes
-        children, size = [links], size + len(contexts)
-    return SuffixTree(np.concatenate(children), np.log10(np.concatenate(distributions)).astype(np.float32), byte_log10)
+        scored = (
+            here.withColumn("suffix", F.col("code") % K**depth)
+            .join(suffixes, "suffix")
+            .withColumn("context", F.expr(f"code div {K}"))
+            .withColumn("seen", F.sum("n").over(context))
+            .withColumn("smooth", smooth)
+            .withColumn("gain", gain)
+            .select("code", "n", F.when((F.col("seen") >= MIN_SEEN) & (F.col("gain") >= MIN_GAIN), F.col("smooth")).otherwise(F.col("shorter")).alias("p"))
+        )
+    path = scratch_path(counts.sparkSession, "suffix-tree")
+    scored.select("code", "n", F.log10("p").alias("log")).write.parquet(path)
+    return counts.sparkSession.read.schema("code long, n long, log double").parquet(path)
+
+
+def _sorted_logs(frequent: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Codes in ascending order and their ``log``."""
+    found = frequent.select("code", "log").toArrow()
+    codes = found["code"].to_numpy()
+    order = np.argsort(codes)
+    return codes[order], found["log"].to_numpy()[order]
+
+
+def _look_up(keys: np.ndarray, first: np.ndarray, codes: np.ndarray, logs: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Of each text: how many ``keys`` are among ``codes``, the sum of their ``logs``, and the other keys."""
+    keys = keys.view(np.int64)
+    if len(codes):
+        at = np.minimum(np.searchsorted(codes, keys), len(codes) - 1)
+        known = codes[at] == keys
+        found = np.where(known, logs[at], 0.0)
+    else:
+        known, found = np.zeros(len(keys), bool), np.zeros(len(keys))
+    n_known = np.concatenate([[0], np.cumsum(known)])[first]
+    log = np.concatenate([[0.0], np.cumsum(found)])[first]
+    return np.diff(n_known), np.diff(log), pa.ListArray.from_arrays(pa.array((first - n_known).astype(np.int32)), pa.array(keys[~known]))
 
 
 _SCORED = [
@@ -219,6 +231,7 @@ _SCORED = [
     T.StructField("known", T.LongType()),
     T.StructField("log_counts", T.DoubleType()),
     T.StructField("rare", T.ArrayType(T.LongType())),
+    T.StructField("rare_runs", T.ArrayType(T.LongType())),
 ]
 
 
@@ -227,35 +240,26 @@ def score_documents(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     rows = docs.select("doc_id", held_out().alias("held_out"), F.coalesce("text", F.lit("")).alias("text"))
     training = rows.where(~F.coalesce("held_out", F.lit(False)))
-    counts = count_corpus(training)
+    counts = count_corpus(training, rows.where("held_out"))
     words = counts.where(F.col("kind") == WORDS)
     n_words, n_distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     n_texts = training.count()
     train_tokens = n_words + n_texts
     norm = float(np.log10(train_tokens + n_distinct + (n_texts > 0) + 1))
     least = max(1.0, FREQUENT_SHARE * train_tokens)
-    frequent = words.where(F.col("n") >= least).select("code", "n").toPandas()
-    codes = frequent["code"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(codes)
-    shared = spark.sparkContext.broadcast((grow_tree(counts), codes[order], np.log10(frequent["n"].to_numpy(np.float64)[order] + 1)))
+    words = words.select("code", "n", F.log10(F.col("n") + 1).alias("log"))
+    runs = run_scores(counts)
+    least_run = max(1.0, FREQUENT_RUN_SHARE * runs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
+    frequent = _sorted_logs(words.where(F.col("n") >= least)), _sorted_logs(runs.where(F.col("n") >= least_run))
+    shared = spark.sparkContext.broadcast((*frequent, byte_scores(counts)))
 
     def score(texts: W.Texts) -> list:
-        tree, codes, logs = shared.value
+        frequent_words, frequent_runs, byte_log10 = shared.value
         words, first, kept, stream, predicted, offsets = _read(texts)
-        at = np.minimum(np.searchsorted(codes, words), max(0, len(codes) - 1))
-        known = codes[at] == words if len(codes) else np.zeros(len(words), bool)
-        counts = np.where(known, logs[at], 0.0) if len(codes) else np.zeros(len(words))
-        log = np.concatenate([[0.0], np.cumsum(counts)])
-        n_known = np.concatenate([[0], np.cumsum(known)])
-        rare = words.view(np.int64)[~known]
-        rare_first = first - n_known[first]
-        return [
-            np.diff(first) + 1,
-            tree.score(kept, stream, predicted, offsets),
-            np.diff(n_known[first]),
-            np.diff(log[first]),
-            pa.ListArray.from_arrays(pa.array(rare_first.astype(np.int32)), pa.array(rare)),
-        ]
+        known, log_counts, rare = _look_up(words, first, *frequent_words)
+        _, log_runs, rare_runs = _look_up(_runs(stream, predicted), offsets, *frequent_runs)
+        spelled = np.concatenate([[0.0], np.cumsum(byte_log10[kept])])
+        return [np.diff(first) + 1, log_runs + np.diff(spelled[offsets - np.arange(len(offsets))]), known, log_counts, rare, rare_runs]
 
     keyed = rows.withColumn("row_key", F.xxhash64("doc_id", "text"))
     path = scratch_path(spark, "suffix-scores")
@@ -267,19 +271,22 @@ def score_documents(docs: DataFrame) -> DataFrame:
     each = scored.groupBy("row_key", "doc_id", "held_out", "n_tokens", "score", "known", "log_counts").agg(F.count("*").alias("copies"))
     rare = scored.select("row_key", F.explode("rare").alias("code"))
     found = (
-        rare.join(words.where(F.col("n") < least).select("code", "n"), "code")
+        rare.join(words.where(F.col("n") < least), "code")
         .groupBy("row_key")
-        .agg(F.sum(F.log10(F.col("n") + 1)).alias("rare_log"), F.count("*").alias("rare_known"))
+        .agg(F.sum("log").alias("rare_log"), F.count("*").alias("rare_known"))
     )
+    rare_runs = scored.select("row_key", F.explode("rare_runs").alias("code"))
+    found_runs = rare_runs.join(runs.where(F.col("n") < least_run), "code").groupBy("row_key").agg(F.sum("log").alias("run_log"))
     none, end_log = F.lit(0), float(np.log10(n_texts + 1))
-    return each.join(found, "row_key", "left").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(
+    joined = each.join(found, "row_key", "left").join(found_runs, "row_key", "left")
+    return joined.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(
         "doc_id",
         "held_out",
         "n_tokens",
         (F.col("known") + F.coalesce(F.col("rare_known") / F.col("copies"), none) + int(n_texts > 0)).cast("long").alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         (F.col("log_counts") + F.coalesce(F.col("rare_log") / F.col("copies"), F.lit(0.0)) + end_log - F.col("n_tokens") * norm).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce(F.col("run_log") / F.col("copies"), F.lit(0.0))).alias("score"),
     )
 
 

@@ -129,6 +129,14 @@ def test_suffix_tree_prefers_text_like_its_corpus(spark):
     assert min(s for i, s in per_character.items() if i < 1000) > max(s for i, s in per_character.items() if i >= 1000)
 
 
+def test_suffix_tree_keeps_contexts_that_are_rare_in_a_large_corpus(spark):
+    # An invented word on 60 pages beside eight million other symbols.
+    rows = [(i, prose(i, 20) + " wyfxghjwyc", None, None) for i in range(70)] + [(i, prose(1, 2000) * 350, None, None) for i in (1000, 1001, 1002)]
+    rows += [(2000 + i, "wyfxghjwyc", None, None) for i in range(20)]
+    scored = suffix_model.score_documents(documents(spark, rows)).where("held_out and doc_id >= 2000").collect()
+    assert scored and all(r.score > -8 for r in scored), "after its first letters the word is nearly certain"
+
+
 def test_network_gradients():
     rng = np.random.default_rng(0)
     net = toxicity.Network()
