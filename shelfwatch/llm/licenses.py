@@ -1,13 +1,15 @@
 """Find license notices in texts.
 
 Fixed phrases are located wherever their words stand consecutively. Reworded
-notices are found by an exact set-similarity join between the texts' lines and
-notice templates: a line matches when it holds at least ``CONTAINMENT`` of the
-template's distinct words. Words are ordered by how many lines of the corpus
-hold them, rarest first. A matching line must then hold one of the template's
-first few words (prefix filter), have enough known words (length filter) and
-enough of them after that first shared word (positional filter); what remains
-is counted exactly. No matching line is missed.
+notices are found by an exact set-similarity join between blocks of the texts'
+words and notice templates: a block matches when it holds at least
+``CONTAINMENT`` of the template's distinct words. Blocks run across line breaks
+and overlap by half, and half a block is longer than any template, so a notice
+stands whole in one of them however it is wrapped. Words are ordered by how many
+blocks hold them, rarest first. A matching block must then hold one of the
+template's first few words (prefix filter), have enough known words (length
+filter) and enough of them after that first shared word (positional filter);
+what remains is counted exactly. No matching block is missed.
 
 The templates are a parameter of bounded size and are sent to the tasks; the
 texts are never shuffled, only the few findings are.
@@ -18,11 +20,14 @@ rows get equal results and rows with equal id but different texts their own.
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwatch.session import checkpoint_dir
+
 PHRASES = {
     "gnu general public license": "gpl",
     "apache license": "apache",
@@ -52,16 +57,34 @@ def _phrase_pattern(phrases: list[str]) -> str:
     return f"(?<![^{_NOT_WORD}])(?:{'|'.join(spelled)})(?![^{_NOT_WORD}])"
 
 
-def _known_words(line: Column, vocabulary: list[str]) -> Column:
-    """Distinct words of a line that stand in some template."""
-    return F.array_intersect(F.split(F.lower(line), f"[{_NOT_WORD}]+"), F.array(*map(F.lit, vocabulary)))
+def _known_words(text: Column, vocabulary: list[str], half: int) -> Column:
+    """Of each block of 2 * ``half`` words, one starting every ``half`` words: its distinct words that stand in some template."""
+    known = F.array(*map(F.lit, vocabulary))
+
+    def halves(words: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(words), F.lit(half)), lambda at: F.array_intersect(F.slice(words, at, half), known))
+
+    def blocks(parts: Column) -> Column:
+        return F.transform(parts, lambda part, i: F.array_union(part, F.coalesce(F.get(parts, i + 1), F.array().cast("array<string>"))))
+
+    # Each step's result is bound to a name, so it is computed once a text and not once a block.
+    words = F.array(F.split(F.lower(text), f"[{_NOT_WORD}]+"))
+    return F.flatten(F.transform(F.transform(words, halves), blocks))
+
+
+def _needed(n_words: int, containment: float) -> int:
+    """Shared words that a template of ``n_words`` distinct words asks for."""
+    return max(1, math.ceil(containment * n_words - 1e-9))
 
 
 def notice_matches(docs: DataFrame, notices: dict[str, str] = NOTICES, containment: float = CONTAINMENT) -> DataFrame:
-    """(doc_id, text_hash, label, containment) of every line and template that match."""
+    """(doc_id, text_hash, label, containment) of every block of words and template that match."""
     vocabulary = sorted({w for text in notices.values() for w in text.split()})
-    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(F.split("text", "\n")).alias("line"))
-    known = lines.select("doc_id", "text_hash", _known_words(F.col("line"), vocabulary).alias("words")).where(F.size("words") > 0)
+    half = max(math.ceil(len(text.split()) / containment) for text in notices.values())
+    fewest = min(_needed(len(set(text.split())), containment) for text in notices.values())
+    blocks = docs.where(F.col("text").isNotNull()).select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(_known_words(F.col("text"), vocabulary, half)).alias("words"))
+    checkpoint_dir(docs.sparkSession)
+    known = blocks.where(F.size("words") >= fewest).checkpoint()
     # At most one row per template word reaches the driver.
     held_by = {r["word"]: r["n"] for r in known.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n")).collect()}
     rank = {w: i for i, w in enumerate(sorted(vocabulary, key=lambda w: (held_by.get(w, 0), w)))}
@@ -69,7 +92,7 @@ def notice_matches(docs: DataFrame, notices: dict[str, str] = NOTICES, containme
     prefixes = []
     for label, text in notices.items():
         ranks = sorted({rank[w] for w in text.split()})
-        needed = max(1, -int(-(containment * len(ranks) - 1e-9) // 1))
+        needed = _needed(len(ranks), containment)
         prefixes += [(label, ranks, needed, place, ranks[place]) for place in range(len(ranks) - needed + 1)]
     templates = docs.sparkSession.createDataFrame(prefixes, "label string, template array<int>, needed int, at int, first int")
 

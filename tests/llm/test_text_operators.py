@@ -103,6 +103,13 @@ def test_license_phrases_and_notices_match_brute_force(spark):
     assert "gpl-3.0" in found[103].labels and found[104].score == 0
 
 
+def test_notices_wrapped_over_lines_are_found(spark):
+    bsd = "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that"
+    rows = [(i, f"{prose(i, 7 * i)}\n{bsd}\n{prose(50 + i, 30)}", None, None) for i in range(12)] + [(100, prose(100, 300), None, None)]
+    labels = {r.doc_id: r.labels for r in licenses.scan_licenses(documents(spark, rows)).collect()}
+    assert labels == {i: "bsd-notice" for i in range(12)} | {100: ""}
+
+
 def test_baseline_scores_and_probabilities_of_the_suffix_model(docs):
     rows = suffix_model.score_documents(docs).collect()
     everything = docs.collect()
