@@ -8,7 +8,8 @@ two fingerprints within ``RADIUS`` bits must agree within two bits on at least
 one block, so looking blocks up finds *every* item within the radius. The
 candidates are then verified exactly: the weighted share of the item's shingles
 that stand in the window must reach ``MIN_SIMILARITY``. Shingles that several
-items share weigh less.
+items share weigh less, and those of no item weigh least in a fingerprint, so
+that a few changed words don't outweigh a shared passage.
 
 Windows that hold none of the benchmark's shingles have similarity 0 with every
 item and get no fingerprint, which skips nearly all text.
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwatch.llm import words as W
+from shelfwatch.session import checkpoint_dir
 
 SHINGLE = 5
 MIN_SIMILARITY = 0.8
@@ -67,10 +69,13 @@ def _bits(hashes: np.ndarray) -> np.ndarray:
 class BenchmarkIndex:
     """The items' shingles, weights and fingerprints, grouped by window length."""
 
-    def __init__(self, items: list[tuple[int, str | None]]):
+    def __init__(self, items: list[tuple[int, str | None]], shared: tuple[np.ndarray, np.ndarray] | None = None):
+        """``shared``: shingles that several items of a larger benchmark hold, and how many do; by default ``items`` are all."""
         hashes, _, first = _shingles(_texts([text for _, text in items]))
         per_item = [np.unique(hashes[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
         self.known, held_by = np.unique(np.concatenate([*per_item, np.zeros(0, np.uint64)]), return_counts=True)
+        if shared is not None and len(shared[0]):
+            held_by[np.searchsorted(self.known, shared[0])] = shared[1]
         self.weights = np.maximum(1, 4 // np.maximum(held_by, 1)).astype(np.int32)
         self.marks = np.zeros(1 << 22, bool)
         self.marks[self.known & np.uint64((1 << 22) - 1)] = True
@@ -89,9 +94,9 @@ class BenchmarkIndex:
         self.blocks = {n: [np.bitwise_count(values[:, None] ^ x.view(np.uint8).reshape(-1, BLOCKS)[None, :, k]) <= BLOCK_RADIUS for k in range(BLOCKS)] for n, x in self.prints.items()}
 
     def weight(self, hashes: np.ndarray) -> np.ndarray:
-        """Weight of each shingle; those of no item weigh as much as those of one."""
+        """Weight of each shingle; those of no item weigh 1."""
         at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
-        return np.where(self.known[at] == hashes, self.weights[at], 4).astype(np.int32)
+        return np.where(self.known[at] == hashes, self.weights[at], 1).astype(np.int32)
 
     def hits(self, hashes: np.ndarray) -> np.ndarray:
         """Positions of shingles that some item holds."""
@@ -154,16 +159,41 @@ def _find(index: BenchmarkIndex, texts: W.Texts) -> list[list]:
     return [out]
 
 
+def _shared_shingles(items: DataFrame) -> DataFrame:
+    """(block, shingle, n): shingles that several items hold, for each block that holds them, and how many items do."""
+
+    def distinct(texts: W.Texts) -> list:
+        hashes, _, first = _shingles(texts)
+        return [[np.unique(hashes[a:b]).view(np.int64) for a, b in zip(first[:-1], first[1:], strict=True)]]
+
+    held = W.with_text_columns(items, [T.StructField("shingles", T.ArrayType(T.LongType()))], distinct)
+    per_block = held.select("block", F.explode("shingles").alias("shingle")).groupBy("shingle", "block").agg(F.count("*").alias("n"))
+    return (
+        per_block.groupBy("shingle")
+        .agg(F.sum("n").alias("n"), F.collect_list("block").alias("blocks"))
+        .where("n > 1")
+        .select(F.explode("blocks").alias("block"), "shingle", "n")
+    )
+
+
 def with_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
     """Append ``leaks``: the benchmark items found in each text, with place and similarity."""
     items = benchmark.select("item_id", "text").where(F.length("text") > 0)
     n_chars = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     n_blocks = max(1, math.ceil(2 * n_chars / BLOCK_CHARS))
     out = docs.drop("leaks").withColumn("leaks", F.array().cast(T.ArrayType(LEAK)))
+    items = items.withColumn("block", F.pmod(F.hash("item_id"), F.lit(n_blocks)))
+    if n_blocks > 1:
+        checkpoint_dir(docs.sparkSession)
+        shared = _shared_shingles(items).checkpoint()
     for block in range(n_blocks):
-        rows = items.where(F.pmod(F.hash("item_id"), F.lit(n_blocks)) == block).collect()
-        shared = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex([(r["item_id"], r["text"]) for r in rows]))
-        found = W.with_text_columns(out, [T.StructField("_found", T.ArrayType(LEAK))], lambda texts, index=shared: _find(index.value, texts), text)
+        rows = items.where(F.col("block") == block).collect()
+        held_by = None
+        if n_blocks > 1:
+            counted = shared.where(F.col("block") == block).toArrow()
+            held_by = counted["shingle"].to_numpy().view(np.uint64), counted["n"].to_numpy()
+        index = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex([(r["item_id"], r["text"]) for r in rows], held_by))
+        found = W.with_text_columns(out, [T.StructField("_found", T.ArrayType(LEAK))], lambda texts, index=index: _find(index.value, texts), text)
         out = found.withColumn("leaks", F.concat("leaks", "_found")).drop("_found")
     return out
 

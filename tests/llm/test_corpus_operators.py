@@ -78,6 +78,25 @@ def test_decontamination_finds_passages_and_slightly_changed_ones(spark):
     assert decontamination.with_leaks(documents(spark, rows), benchmark.limit(0)).where("size(leaks) > 0").count() == 0
 
 
+def test_changed_copies_of_items_with_a_common_passage_are_found(spark, monkeypatch):
+    passages = [prose(2000 + i, 30) for i in range(12)]
+    benchmark = spark.createDataFrame([(10 * i + k, p) for i, p in enumerate(passages) for k in range(4)], "item_id long, text string")
+    rows = []
+    for i, passage in enumerate(passages):
+        changed = passage.split()
+        changed[8 + i] = "other"
+        rows.append((i, f"{prose(i, 40)} {' '.join(changed)} {prose(300 + i, 40)}", None, None))
+
+    def leaks():
+        found = decontamination.with_leaks(documents(spark, rows), benchmark).collect()
+        return {(r.doc_id, leak.item_id, leak.first_word, leak.similarity) for r in found for leak in r.leaks}
+
+    whole = leaks()
+    assert {x[:2] for x in whole} == {(i, 10 * i + k) for i in range(12) for k in range(4)}
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 8000)
+    assert leaks() == whole, "weights don't depend on how the benchmark is cut"
+
+
 def test_targets_fill_up_by_weight_and_copies_follow(spark):
     rows = [(i, prose(i, 30), None, source) for i, source in enumerate(["a"] * 200 + ["b"] * 5 + ["c"] * 100 + [None] * 3)] + ODD[:3]
     docs = documents(spark, rows)
