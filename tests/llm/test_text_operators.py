@@ -75,6 +75,14 @@ def test_boilerplate_lines_are_relative_to_their_site(spark):
     assert text[9001] is None and text[9005] == "lorem " * 50_000
 
 
+def test_long_passages_go_once_they_repeat_on_a_few_pages_of_a_large_site(spark):
+    passage, short, once = prose(7001, 60), "Read more here", prose(7002, 60)
+    rows = [(i, prose(i, 20) + (f"\n{passage}\n{short}" if i < 6 else f"\n{once}" if i < 10 else ""), None, "a") for i in range(600)]
+    cleaned = {r.doc_id: (r.text, r.n_dropped) for r in boilerplate.drop_boilerplate(documents(spark, rows)).collect()}
+    assert all(cleaned[i] == (f"{prose(i, 20)}\n{short}", 1) for i in range(6))
+    assert all(cleaned[i] == (text, 0) for i, text, *_ in rows[6:]), "four pages are too few"
+
+
 def test_license_phrases_and_notices_match_brute_force(spark):
     texts = [
         "Under the GNU General-Public LICENSE, and Apache\nlicense twice: apache license.",
