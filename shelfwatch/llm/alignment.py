@@ -41,6 +41,8 @@ from shelfwatch.session import scratch_path
 TOKENIZER_A = "byte_bpe_50k.json"
 TOKENIZER_B = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
+#: Links that are counted or looked up at once; a single document may have more.
+LINKS_AT_ONCE = 500_000
 
 ALIGNMENT = [
     T.StructField("n_a", T.LongType()),
@@ -146,9 +148,17 @@ def with_alignment(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     return W.with_text_columns(docs.select("doc_id", "text"), ALIGNMENT, lambda texts: _aligned(texts, _tokenizers(tokenizer_dir))).drop("text")
 
 
-def _links(batch: pa.RecordBatch) -> pa.Table:
-    a, b = batch.column("link_a"), batch.column("link_b")
-    return pa.table({"doc": pc.list_parent_indices(a), "a": pc.list_flatten(a), "b": pc.list_flatten(b)})
+def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Table]]:
+    """Parts of the batches, each with its links as rows (doc, a, b)."""
+    for batch in batches:
+        offsets, at = batch.column("link_a").offsets.to_numpy(), 0
+        while at < batch.num_rows:
+            end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + LINKS_AT_ONCE, side="right")) - 1)
+            part = batch.slice(at, end - at)
+            a, b = (pc.list_flatten(part.column(c)) for c in ("link_a", "link_b"))
+            doc = np.repeat(np.arange(part.num_rows), np.diff(offsets[at : end + 1]))
+            yield part, pa.table({"doc": doc, "a": a, "b": b})
+            at = end
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
@@ -156,8 +166,8 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = pa.table({"a": pa.array([], pa.int32()), "b": pa.array([], pa.int32()), "n": pa.array([], pa.int64())})
-        for batch in batches:
-            part = _links(batch).group_by(["a", "b"], use_threads=False).aggregate([([], "count_all")]).rename_columns({"count_all": "n"})
+        for _, links in _links(batches):
+            part = links.group_by(["a", "b"], use_threads=False).aggregate([([], "count_all")]).rename_columns({"count_all": "n"})
             merged = pa.concat_tables([total, part.select(["a", "b", "n"])]).group_by(["a", "b"], use_threads=False).aggregate([("n", "sum")])
             total = merged.rename_columns({"n_sum": "n"}).select(["a", "b", "n"])
         yield from total.combine_chunks().to_batches()
@@ -174,8 +184,8 @@ def with_link_figures(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = shared.value
-        for batch in batches:
-            found = _links(batch).join(counts, ["a", "b"], use_threads=False)
+        for batch, links in _links(batches):
+            found = links.join(counts, ["a", "b"], use_threads=False)
             found = found.append_column("is_best", found["best"].cast(pa.int64()))
             sums = found.group_by("doc", use_threads=False).aggregate([([], "count_all"), ("is_best", "sum"), ("n", "sum")])
             values = np.zeros((3, batch.num_rows), np.int64)

@@ -55,7 +55,8 @@ def test_words_looked_up_one_by_one_give_the_ids_of_the_whole_text():
             assert ids[edges[i] : edges[i + 1]].tolist() == tokenizer.encode(texts[at + i], add_special_tokens=False).ids, repr(texts[at + i])
 
 
-def test_alignment_equals_plain_loops(spark):
+def test_alignment_equals_plain_loops(spark, monkeypatch):
+    monkeypatch.setattr(alignment, "LINKS_AT_ONCE", 50)
     tokens = whole_text_tokens()
     rows = [(i, text, None, None) for i, text in enumerate(random_texts(600))] + [(1000 + i, prose(i % 20, 60), "en", "a") for i in range(30)] + ODD
     docs = documents(spark, rows)
