@@ -145,7 +145,20 @@ def with_alignment(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 
     ``groups`` reads ``a1,a2|b1;a3|b2,b3``: ids of A, a bar, ids of B, and a semicolon between groups.
     """
-    return W.with_text_columns(docs.select("doc_id", "text"), ALIGNMENT, lambda texts: _aligned(texts, _tokenizers(tokenizer_dir))).drop("text")
+    docs = docs.select("doc_id", "text")
+    schema = T.StructType([docs.schema["doc_id"], *ALIGNMENT])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark.sql.pandas.types import to_arrow_schema
+
+        target = to_arrow_schema(schema)
+        for batch in batches:
+            # Tokens take far more room than text, so every slice is handed on by itself.
+            for at, texts in W.slices(batch.column(1)):
+                columns = [batch.column(0).slice(at, len(texts)), *_aligned(texts, _tokenizers(tokenizer_dir))]
+                yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, target, strict=True)], schema=target)
+
+    return docs.mapInArrow(run, schema)
 
 
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Table]]:
