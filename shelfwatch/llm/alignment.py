@@ -41,8 +41,10 @@ from shelfwatch.session import scratch_path
 TOKENIZER_A = "byte_bpe_50k.json"
 TOKENIZER_B = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
+#: Bytes of text whose tokens are aligned at once; they take a few hundred times as much memory.
+SLICE_BYTES = 1 << 18
 #: Links that are counted or looked up at once; a single document may have more.
-LINKS_AT_ONCE = 500_000
+LINKS_AT_ONCE = 200_000
 
 ALIGNMENT = [
     T.StructField("n_a", T.LongType()),
@@ -154,7 +156,7 @@ def with_alignment(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
         target = to_arrow_schema(schema)
         for batch in batches:
             # Tokens take far more room than text, so every slice is handed on by itself.
-            for at, texts in W.slices(batch.column(1)):
+            for at, texts in W.slices(batch.column(1), SLICE_BYTES):
                 columns = [batch.column(0).slice(at, len(texts)), *_aligned(texts, _tokenizers(tokenizer_dir))]
                 yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, target, strict=True)], schema=target)
 

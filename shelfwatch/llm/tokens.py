@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from shelfwatch.llm.words import Texts
 
 #: Distinct words whose ids are kept at once, about 50 bytes each.
-MAX_WORDS = 1_000_000
+MAX_WORDS = 500_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
