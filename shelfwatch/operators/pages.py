@@ -42,6 +42,18 @@ def page_manifest(requests: DataFrame, cap: int = DEFAULT_PAGE_CAP) -> DataFrame
     )
 
 
+def requested_pages(requests: DataFrame, pages: DataFrame, limit: int | None = None) -> DataFrame:
+    """Successful fetches of pages that ``requests`` asked for, of each request the first ``limit`` at most.
+
+    Without a limit every fetched page counts: the manifest's cap limits what
+    is fetched, not what is read.
+    """
+    last = F.col("pages_requested") if limit is None else F.least("pages_requested", F.lit(limit))
+    asked = requests.select(F.col("request_id").alias("_request"), last.alias("_last"))
+    within = (F.col("request_id") == F.col("_request")) & F.col("page_no").between(1, F.col("_last"))
+    return drop_failed_pages(pages).join(asked, within, "left_semi")
+
+
 def invalid_page_requests(requests: DataFrame, cap: int = DEFAULT_PAGE_CAP) -> DataFrame:
     """Requests that cannot run as asked: fewer than one page (error) or more than the cap (clamped)."""
     return requests.where((F.col("pages_requested") < 1) | (F.col("pages_requested") > cap)).select(

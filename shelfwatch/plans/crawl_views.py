@@ -115,10 +115,7 @@ def observations_from_pages(requests: DataFrame, pages: DataFrame, landing: str
     """
     if landing is not None:
         requests = requests.where(F.col("landing") == landing)
-    asked = requests.select(F.col("request_id").alias("_request"), "pages_requested")
-    within = F.col("page_no").between(1, F.col("pages_requested"))
-    wanted = page_ops.drop_failed_pages(pages).join(asked, (F.col("request_id") == F.col("_request")) & within, "left_semi")
-    raw = page_ops.extract_cards(wanted).dropDuplicates(CARD_KEYS)
+    raw = page_ops.extract_cards(page_ops.requested_pages(requests, pages)).dropDuplicates(CARD_KEYS)
     obs = card_ops.observations_from_cards(raw, link_prefix)
     stamped = obs.join(requests.select("request_id", F.col("requested_at").alias("observed_at")), "request_id")
     return stamped.select(

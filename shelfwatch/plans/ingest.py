@@ -8,37 +8,39 @@ Layout under a store folder:
   row, by (observed_at, seq): in time order the first write wins, and a run
   that lands late but happened earlier still supplies the first sighting.
 * ``price_history/``: one row per saved observation (repeats kept),
-  partitioned by ``run_date``, the UTC day of the run stamp.
-
-Writes replace whole partitions (dynamic partition overwrite). A partition's
-new content is its current rows, minus the rows of any run being written,
-plus the new rows; it is checkpointed to the shared checkpoint folder before
-the overwrite so that the write never reads the files it replaces. Folding
-the same runs again therefore rewrites them without duplicates. Lost
-executors only cost task retries, since the new content comes from the
-checkpoint; the final commit that swaps partitions is not atomic on plain
-Parquet, so a failure inside that commit needs the touched days restored.
-
-Only the partitions a batch touches are read and rewritten; their keys are
-collected to the driver, bounded by the number of days in the batch. New
-products land in the day of their first sighting, so a scheduled run adds to
-its own day; finding which titles are new reads only the title and
-first-sighting columns of the dimension and rewrites nothing else.
+  partitioned by run: ``run_date``, the UTC day of the run stamp, and
+  ``run``, the stamp in microseconds.
+* ``quarantine/``: the rows of rejected runs, partitioned like the history.
+
+Folding a run replaces its partition in history and quarantine, whatever it
+held before, and touches no other run's files. So a run may be folded again
+after its rows changed, or after a missing price was added or lost, and the
+store is the same as if the run had landed in its last form.
+
+The dimension follows. A product whose first sighting came from a run that
+is folded again, and no longer holds it, gets the earliest one left in the
+history, or goes when there is none. Only those products are looked up in the
+history; an ordinary new run reads none of it.
+
+Writes replace whole partitions (dynamic partition overwrite). Lost executors
+only cost task retries; the final commit that swaps partitions is not atomic
+on plain Parquet, so a failure inside it needs the run folded again.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from shelfwatch.operators import feed as feed_ops
 from shelfwatch.operators.quality import ConstraintViolation
-from shelfwatch.schemas import BOOK_SNAPSHOTS, PRICE_HISTORY, PRODUCTS
-from shelfwatch.session import apply_session_conf, checkpoint_dir
+from shelfwatch.schemas import BOOK_SNAPSHOTS, PRICE_HISTORY, PRODUCTS, QUARANTINE
+from shelfwatch.session import apply_session_conf
 
 HISTORY_COLUMNS = ["product_id", "title", "observed_at", "seq", "price", "availability"]
+RUN_KEYS = ["run_date", "run"]
 
 
 def products_path(store_dir: str) -> str:
@@ -54,17 +56,17 @@ def quarantine_path(store_dir: str) -> str:
 
 
 def init_tables(spark: SparkSession, store_dir: str) -> None:
-    """Create both tables when absent; safe to repeat (``mode('ignore')``)."""
-    spark.createDataFrame([], PRODUCTS).write.mode("ignore").partitionBy("first_day").parquet(
-        products_path(store_dir)
-    )
-    spark.createDataFrame([], PRICE_HISTORY).write.mode("ignore").partitionBy("run_date").parquet(
-        history_path(store_dir)
-    )
+    """Create the tables when absent; safe to repeat (``mode('ignore')``)."""
+    for path, schema, keys in (
+        (products_path(store_dir), PRODUCTS, ["first_day"]),
+        (history_path(store_dir), PRICE_HISTORY, RUN_KEYS),
+        (quarantine_path(store_dir), QUARANTINE, RUN_KEYS),
+    ):
+        spark.createDataFrame([], schema).write.mode("ignore").partitionBy(*keys).parquet(path)
 
 
 def read_products(spark: SparkSession, store_dir: str) -> DataFrame:
-    return spark.read.schema(PRODUCTS).parquet(products_path(store_dir))
+    return spark.read.schema(PRODUCTS).parquet(products_path(store_dir)).where(F.col("title").isNotNull())
 
 
 def landed_path(store_dir: str) -> str:
@@ -72,8 +74,11 @@ def landed_path(store_dir: str) -> str:
 
 
 def read_history(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The price history; rows without a product only keep the place of a day that lost all its runs."""
-    return spark.read.schema(PRICE_HISTORY).parquet(history_path(store_dir)).where(F.col("product_id").isNotNull())
+    return spark.read.schema(PRICE_HISTORY).parquet(history_path(store_dir)).where(F.col("title").isNotNull())
+
+
+def read_quarantine(spark: SparkSession, store_dir: str) -> DataFrame:
+    return spark.read.schema(QUARANTINE).parquet(quarantine_path(store_dir)).where(F.col("observed_at").isNotNull())
 
 
 def conform_feed(df: DataFrame) -> DataFrame:
@@ -85,44 +90,56 @@ def conform_feed(df: DataFrame) -> DataFrame:
     ])
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Replace the partitions present in ``df``; others stay as they are.
+def _with_run(df: DataFrame) -> DataFrame:
+    return df.withColumn("run_date", F.to_date("observed_at")).withColumn("run", F.unix_micros("observed_at"))
+
+
+def _require_stamps(feed: DataFrame) -> None:
+    if not feed.where(F.col("observed_at").isNull()).isEmpty():
+        raise ConstraintViolation("a row has no run stamp (observed_at); nothing was saved")
+
+
+def _touched(df: DataFrame, col: str) -> list:
+    return [r[0] for r in df.select(col).distinct().collect()]
+
+
+def _replace_partitions(content: DataFrame, path: str, schema: StructType, keys: list[str], days: list, runs: DataFrame | None = None) -> None:
+    """Give the partitions of these ``days``, or only those of ``runs``, the rows of ``content``; others stay as they are.
+
+    Spark only replaces partitions that get rows, so a stored one that loses
+    all its rows gets a row of NULLs, which the readers leave out. Replaced
+    files are deleted when the whole job commits, so ``content`` may be read
+    from them.
 
     The rebalance hint lets adaptive execution pack small partitions together
-    and split a skewed one before the write, so a day or bucket holding a
-    large share of the rows is written by several tasks and a small one by one.
+    and split a skewed one before the write, so a run or day holding a large
+    share of the rows is written by several tasks and a small one by one.
     """
+    emptied = content.sparkSession.read.schema(schema).parquet(path).where(F.col(keys[0]).isin(days)).select(*keys).distinct()
+    if runs is not None:
+        emptied = emptied.join(runs.select(*keys), keys, "left_semi")
+    emptied = emptied.join(content.select(*keys), keys, "left_anti")
+    blank = emptied.select(*[F.col(f.name) if f.name in keys else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
     (
-        df.hint("rebalance", partition_col)
+        content.select(*schema.fieldNames())
+        .unionByName(blank)
+        .hint("rebalance", *keys)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
+        .partitionBy(*keys)
         .parquet(path)
     )
 
 
-def _touched(df: DataFrame, col: str) -> list:
-    return [r[0] for r in df.select(col).distinct().collect()]
-
-
 def write_quarantine(feed: DataFrame, store_dir: str, invalid: DataFrame | None = None) -> None:
-    """Write every row of a rejected run to the quarantine folder, partitioned by run day.
-
-    Rows of other runs that were rejected on the same days stay there.
-    """
-    runs = feed_ops.invalid_runs(feed) if invalid is None else invalid
-    bad = feed.join(runs, "observed_at", "left_semi")
-    rows = bad.withColumn("run_date", F.to_date("observed_at"))
-    spark, path = feed.sparkSession, quarantine_path(store_dir)
-    spark.createDataFrame([], rows.schema).write.mode("ignore").partitionBy("run_date").parquet(path)
-    held = spark.read.schema(rows.schema).parquet(path).where(F.col("run_date").isin(_touched(runs.select(F.to_date("observed_at").alias("d")), "d")))
-    kept = held.join(runs.select("observed_at"), "observed_at", "left_anti").select(*rows.columns)
-    # Materialise before overwriting the days it was read from.
-    _overwrite_partitions(kept.unionByName(rows).checkpoint(), path, "run_date")
+    """Put every row of a rejected run in quarantine; runs of ``feed`` that are valid now leave it."""
+    init_tables(feed.sparkSession, store_dir)
+    bad = feed.join(feed_ops.invalid_runs(feed) if invalid is None else invalid, "observed_at", "left_semi")
+    runs = _with_run(feed.select("observed_at")).distinct()
+    _replace_partitions(_with_run(bad), quarantine_path(store_dir), QUARANTINE, RUN_KEYS, _touched(runs, "run_date"), runs)
 
 
 def fold_runs(spark: SparkSession, feed: DataFrame, store_dir: str, *, strict: bool = False,
-              quarantine: bool = True,
               known_titles: DataFrame | None = None) -> DataFrame:
     """Fold whole runs of observations into the store and return the history rows written.
 
@@ -138,105 +155,74 @@ def fold_runs(spark: SparkSession, feed: DataFrame, store_dir: str, *, strict: b
     to the store's own dimension, since the base row wins.
     """
     apply_session_conf(spark)
-    checkpoint_dir(spark)
     init_tables(spark, store_dir)
     feed = conform_feed(feed)
-    if not feed.where(F.col("observed_at").isNull()).isEmpty():
-        raise ConstraintViolation("a row has no run stamp (observed_at); nothing was saved")
-    # One row per rejected run: small, and read three times below.
+    _require_stamps(feed)
+    # One row per rejected run, and one per run: small, and read several times below.
     invalid = feed_ops.invalid_runs(feed).persist(StorageLevel.MEMORY_AND_DISK)
+    runs = _with_run(feed.select("observed_at").distinct()).persist(StorageLevel.MEMORY_AND_DISK)
+    saved = feed_ops.saved_rows(feed, invalid).withColumn("product_id", feed_ops.product_id("title"))
+    saved = _with_run(saved).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        any_invalid = not invalid.isEmpty()
-        if strict and any_invalid:
+        if strict and not invalid.isEmpty():
             raise ConstraintViolation("a run has a titled row without a price; nothing was saved")
-        if quarantine and any_invalid:
-            write_quarantine(feed, store_dir, invalid)
-        saved = feed_ops.saved_rows(feed, invalid).withColumn("product_id", feed_ops.product_id("title"))
-        saved = saved.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            add_new_products(spark, saved, store_dir, known_titles)
-            rows = saved.withColumn("run_date", F.to_date("observed_at")).select(*PRICE_HISTORY.fieldNames())
-            append_history(spark, feed, rows, store_dir)
-        finally:
-            saved.unpersist()
+        write_quarantine(feed, store_dir, invalid)
+        _replace_partitions(saved, history_path(store_dir), PRICE_HISTORY, RUN_KEYS, _touched(runs, "run_date"), runs)
+        update_products(spark, saved, runs, store_dir, known_titles)
     finally:
-        invalid.unpersist()
+        for cached in (saved, runs, invalid):
+            cached.unpersist()
     return feed_ops.saved_rows(feed).withColumn("product_id", feed_ops.product_id("title")).select(*HISTORY_COLUMNS)
 
 
-def add_new_products(spark: SparkSession, saved: DataFrame, store_dir: str,
-                     known_titles: DataFrame | None = None) -> None:
-    """Add titles seen for the first time, or seen earlier than recorded; the earliest sighting wins.
+def _product_rows(saved: DataFrame) -> DataFrame:
+    firsts = feed_ops.first_sightings(saved).withColumn("product_id", feed_ops.product_id("title"))
+    return firsts.withColumn("first_day", F.to_date("first_seen")).select(*PRODUCTS.fieldNames())
+
+
+def _sighting(product: str) -> Column:
+    lowest = F.lit(-(2**63)).cast("bigint")
+    return F.struct(F.col(f"{product}.first_seen"), F.coalesce(f"{product}.first_seq", lowest))
+
+
+def update_products(spark: SparkSession, saved: DataFrame, runs: DataFrame, store_dir: str,
+                    known_titles: DataFrame | None = None) -> None:
+    """Bring the dimension in line with the history, in which ``runs`` were just replaced by ``saved``.
 
-    The batch's first sightings are compared with the stored rows of the same
-    titles (a semi join reading only the title and sighting columns). A
-    sighting wins when the title is not stored or its (first_seen, first_seq)
-    is earlier. Only the days a winner moves into or out of are rewritten.
+    Each title's earliest row in the batch is compared with its stored first
+    sighting, and wins if it is as early or earlier. A stored sighting from a
+    replaced run that is not won this way is gone: the earliest row left in
+    the history takes its place. Only days that gain or lose a product are
+    rewritten.
     """
-    firsts = feed_ops.first_sightings(saved)
+    firsts = _product_rows(saved)
     if known_titles is not None:
         firsts = firsts.join(known_titles.select("title"), "title", "left_anti")
-    candidates = (
-        firsts.withColumn("product_id", feed_ops.product_id("title"))
-        .withColumn("first_day", F.to_date("first_seen"))
-        .select(*PRODUCTS.fieldNames())
-    )
-    stored = (
-        read_products(spark, store_dir)
-        .select("title", F.col("first_seen").alias("_seen"), F.col("first_seq").alias("_seq"),
-                F.col("first_day").alias("_day"))
-        .join(candidates.select("title"), "title", "left_semi")
-    )
-    lowest = F.lit(-(2**63)).cast("bigint")
-    earlier = (F.col("first_seen") < F.col("_seen")) | (
-        (F.col("first_seen") == F.col("_seen"))
-        & (F.coalesce("first_seq", lowest) < F.coalesce("_seq", lowest))
-    )
-    winners = (
-        candidates.join(stored, "title", "left")
-        .where(F.col("_seen").isNull() | earlier)
+    row = F.struct(*PRODUCTS.fieldNames())
+    stored = read_products(spark, store_dir)
+    replaced_run = runs.select(F.col("observed_at").alias("_run"))
+    met = (
+        stored.select("title", row.alias("old"))
+        .join(replaced_run, F.col("old.first_seen") == F.col("_run"), "left")
+        .join(firsts.select("title", row.alias("new")), "title", "left")
+        .where(F.col("_run").isNotNull() | F.col("new").isNotNull())
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
-        days = set(_touched(winners, "first_day")) | set(_touched(winners.where(F.col("_day").isNotNull()), "_day"))
-        if not days:
-            return
-        new_rows = winners.select(*PRODUCTS.fieldNames())
-        current = read_products(spark, store_dir).where(F.col("first_day").isin(sorted(days)))
-        if current.isEmpty():
-            _overwrite_partitions(new_rows, products_path(store_dir), "first_day")
-            return
-        kept = current.join(winners.select("title"), "title", "left_anti")
-        # Materialise before overwriting the days it was read from.
-        _overwrite_partitions(kept.unionByName(new_rows).checkpoint(), products_path(store_dir), "first_day")
+        wins = F.col("new").isNotNull() & (_sighting("new") <= _sighting("old"))
+        won = met.where(wins & ~F.col("new").eqNullSafe(F.col("old")))
+        lost = met.where(F.col("_run").isNotNull() & ~wins)
+        added = firsts.join(stored.select("title"), "title", "left_anti").unionByName(won.select("new.*"))
+        if not lost.isEmpty():
+            left = read_history(spark, store_dir).join(lost.select("title"), "title", "left_semi")
+            added = added.unionByName(_product_rows(left))
+        gone = won.unionByName(lost).select("title", F.col("old.first_day").alias("first_day"))
+        days = _touched(added.select("first_day").unionByName(gone.select("first_day")), "first_day")
+        if days:
+            kept = stored.where(F.col("first_day").isin(days)).join(gone.select("title"), "title", "left_anti")
+            _replace_partitions(kept.unionByName(added), products_path(store_dir), PRODUCTS, ["first_day"], days)
     finally:
-        winners.unpersist()
-
-
-def append_history(spark: SparkSession, feed: DataFrame, rows: DataFrame, store_dir: str) -> None:
-    """Rewrite the days of the folded runs as (rows of other runs) + (rows of the runs folded now).
-
-    The days come from all runs of ``feed``, so a run that was saved before and
-    is now rejected loses its rows.
-    """
-    days = _touched(feed.select(F.to_date("observed_at").alias("run_date")), "run_date")
-    if not days:
-        return
-    current = read_history(spark, store_dir).where(F.col("run_date").isin(days))
-    if current.isEmpty():
-        _overwrite_partitions(rows, history_path(store_dir), "run_date")
-        return
-    runs_now = feed.select("observed_at").distinct()
-    kept = current.join(runs_now, "observed_at", "left_anti").select(*PRICE_HISTORY.fieldNames())
-    # Materialise before overwriting the days it was read from.
-    content = kept.unionByName(rows).checkpoint()
-    emptied = set(_touched(current, "run_date")) - set(_touched(content, "run_date"))
-    if emptied:
-        # Only partitions with rows are overwritten, so an emptied day gets a row without a product.
-        place = [tuple(day if f.name == "run_date" else None for f in PRICE_HISTORY.fields) for day in sorted(emptied)]
-        nullable = StructType([StructField(f.name, f.dataType) for f in PRICE_HISTORY.fields])
-        content = content.unionByName(spark.createDataFrame(place, nullable))
-    _overwrite_partitions(content, history_path(store_dir), "run_date")
+        met.unpersist()
 
 
 def land_runs(spark: SparkSession, batch: DataFrame, batch_id: int, store_dir: str) -> DataFrame:
@@ -246,6 +232,7 @@ def land_runs(spark: SparkSession, batch: DataFrame, batch_id: int, store_dir: s
     under its id, so repeating a batch replaces its own part and no other.
     """
     apply_session_conf(spark)
+    _require_stamps(batch)
     rows = conform_feed(batch).withColumn("run_date", F.to_date("observed_at")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date", "batch_id").parquet(landed_path(store_dir))
     runs = conform_feed(batch).select("observed_at").distinct()

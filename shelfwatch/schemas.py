@@ -94,7 +94,7 @@ PRODUCTS = T.StructType([
     T.StructField("first_day", T.DateType()),
 ])
 
-#: Append-only price history written by ingest, partitioned by run day.
+#: Append-only price history written by ingest, partitioned by run: its day, and its stamp in microseconds.
 PRICE_HISTORY = T.StructType([
     T.StructField("product_id", T.StringType()),
     T.StructField("title", T.StringType()),
@@ -102,9 +102,15 @@ PRICE_HISTORY = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("price", T.DoubleType()),
     T.StructField("availability", T.StringType()),
+    T.StructField("rating", T.IntegerType()),
+    T.StructField("link", T.StringType()),
     T.StructField("run_date", T.DateType()),
+    T.StructField("run", T.LongType()),
 ])
 
+#: Rows of rejected runs, as they landed, partitioned like the history.
+QUARANTINE = T.StructType([*BOOK_SNAPSHOTS.fields, T.StructField("run_date", T.DateType()), T.StructField("run", T.LongType())])
+
 TABLE_SCHEMAS = {
     "crawl_requests": CRAWL_REQUESTS,
     "catalog_pages": CATALOG_PAGES,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.functions import cleaning as C
 from shelfwatch.operators.html_cards import count_cards, page_cards
-from shelfwatch.plans import app_views, crawl_views, ingest, scrape, store_jobs, store_views
+from shelfwatch.plans import app_views, crawl_views, ingest, newest_prices, scrape, store_jobs, store_views
 from shelfwatch.operators import feed as feed_ops
 from shelfwatch.sources import read_book_store, read_feed
 
@@ -128,7 +128,7 @@ def test_scrape_run_folds_every_saved_observation(spark, sf001):
     # The last run's standing changes equal the change report over stored and new history together.
     last = report.where("status = 'ok'").orderBy(F.desc("observed_at")).first()
     hist = ingest.read_history(spark, d).select("title", "observed_at", "seq", "price").unionByName(
-        scrape.base_history(books, spark.read.parquet(os.path.join(sf001, "price_store.parquet")))
+        newest_prices.base_history(books, spark.read.parquet(os.path.join(sf001, "price_store.parquet")))
     )
     assert last.changes == feed_ops.title_price_changes(hist).count()
     # Requests asking for fewer than one page are reported as errors.

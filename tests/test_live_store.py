@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwatch.plans import app_views, ingest, scrape, store_views
 from shelfwatch.schemas import BOOK_STORE, CATALOG_PAGES, CRAWL_REQUESTS, PRICE_STORE
@@ -77,3 +78,17 @@ def test_a_folder_without_runs_shows_the_stored_tables(spark, folder):
     store = scratch_path(spark, "store")
     ingest.init_tables(spark, store)
     assert store_views.current_catalog(spark, folder, store).collect() == store_views.current_catalog(spark, folder).collect()
+
+
+def test_saving_scrape_runs_again_gives_the_same_figures(spark, folder):
+    store = scratch_path(spark, "store")
+    first, second = (sorted(map(tuple, scrape.run_scrape_job(spark, folder, store).collect())) for _ in range(2))
+    assert first == second and first[0][-1] == 1
+
+
+def test_a_page_past_the_fiftieth_is_read_once_it_was_fetched(spark, folder):
+    requests = spark.read.parquet(f"{folder}/crawl_requests.parquet").where("request_id = 1").withColumn("pages_requested", F.lit(60))
+    pages = rows(spark, CATALOG_PAGES, page(1, 51, ("Far", "3.00")), page(1, 61, ("Not asked for", "3.00")))
+    store = scratch_path(spark, "store")
+    [figures] = scrape.scrape_into_store(spark, requests, pages, store).collect()
+    assert figures.saved == 1 and [r.title for r in ingest.read_history(spark, store).collect()] == ["Far"]

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from shelfwatch.plans import crawl_views, feed_views, reports, sql, store_jobs, store_views
+from shelfwatch.plans import crawl_views, feed_views, history_views, reports, sql, store_jobs, store_views
 from tests.oracle import assert_same, duck
 
 JOBS = {
@@ -62,6 +62,9 @@ JOBS = {
     "export_catalog_csv": reports.export_catalog_csv,
     "export_catalog_report": reports.export_catalog_report,
     "export_history_report": reports.export_history_report,
+    "restock_alerts": history_views.restock_alerts,
+    "monthly_price_trends": history_views.monthly_price_trends,
+    "compact_price_history": history_views.compact_price_history,
 }
 
 STREAM_ONLY = {"stream_price_changes", "stream_ingest", "stream_current_catalog", "stream_run_summary", "series_json"}

@@ -107,7 +107,7 @@ def test_bad_run_writes_nothing(spark):
     # Without strict, the bad run is quarantined whole and nothing of it is saved.
     ingest.fold_runs(spark, feed(spark, BAD_RUN), d)
     assert sorted(map(tuple, ingest.read_history(spark, d).collect())) == before
-    assert spark.read.parquet(ingest.quarantine_path(d)).count() == 2
+    assert ingest.read_quarantine(spark, d).count() == 2
 
 
 def test_untitled_and_empty_runs_save_nothing(spark):
