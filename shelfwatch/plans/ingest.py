@@ -225,8 +225,8 @@ def update_products(spark: SparkSession, saved: DataFrame, runs: DataFrame, stor
         met.unpersist()
 
 
-def land_runs(spark: SparkSession, batch: DataFrame, batch_id: int, store_dir: str) -> DataFrame:
-    """Keep a micro-batch's rows and return all landed rows of the runs it belongs to.
+def land_parts(spark: SparkSession, batch: DataFrame, batch_id: int, store_dir: str) -> DataFrame:
+    """Keep a micro-batch's rows and return all rows landed so far of the runs it belongs to, with their ``batch_id``.
 
     A run may arrive in several micro-batches. Each batch's rows are kept
     under its id, so repeating a batch replaces its own part and no other.
@@ -237,8 +237,13 @@ def land_runs(spark: SparkSession, batch: DataFrame, batch_id: int, store_dir: s
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date", "batch_id").parquet(landed_path(store_dir))
     runs = conform_feed(batch).select("observed_at").distinct()
     days = _touched(runs.select(F.to_date("observed_at").alias("run_date")), "run_date")
-    landed = spark.read.schema(rows.schema).parquet(landed_path(store_dir)).where(F.col("run_date").isin(days))
-    return landed.join(runs, "observed_at", "left_semi").select(*BOOK_SNAPSHOTS.fieldNames())
+    landed = spark.read.schema(rows.schema).parquet(landed_path(store_dir)).where(F.col("run_date").isin(days) & (F.col("batch_id") <= batch_id))
+    return landed.join(runs, "observed_at", "left_semi").select(*BOOK_SNAPSHOTS.fieldNames(), "batch_id")
+
+
+def land_runs(spark: SparkSession, batch: DataFrame, batch_id: int, store_dir: str) -> DataFrame:
+    """As :func:`land_parts`, ready to be folded: the runs' rows without their batch."""
+    return land_parts(spark, batch, batch_id, store_dir).drop("batch_id")
 
 
 def merge_into_store(books: DataFrame, saved: DataFrame) -> DataFrame:
