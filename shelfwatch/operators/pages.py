@@ -139,11 +139,11 @@ PAGE_CARD_COUNTS = T.StructType([
 
 
 def spread(pages: DataFrame) -> DataFrame:
-    """Deal pages out evenly over the shuffle partitions before they are parsed.
+    """Deal pages out evenly over the shuffle partitions.
 
-    Parsing is CPU-bound Python and takes far longer than moving a page once,
-    while a scan may yield one task for many pages (a few large row groups) or
-    uneven ones.
+    Pages are parsed where they are read, so their HTML isn't shuffled. Spread
+    them first only if they lie in a few large row groups, which a scan can't
+    split, and parsing them in so few tasks would take too long.
     """
     tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return pages.repartition(tasks, "request_id", "page_no")
@@ -157,12 +157,12 @@ def extract_cards(pages: DataFrame) -> DataFrame:
     ``spark.sql.execution.arrow.maxBytesPerBatch`` (64 MB by default), so
     large pages do not make large batches.
     """
-    return spread(pages.select(*_PAGE_COLUMNS)).mapInArrow(_cards_udf, RAW_CARDS)
+    return pages.select(*_PAGE_COLUMNS).mapInArrow(_cards_udf, RAW_CARDS)
 
 
 def page_card_counts(pages: DataFrame) -> DataFrame:
     """Cards per page: request_id, page_no, fetched_at, cards."""
-    return spread(pages.select(*_PAGE_COLUMNS)).mapInArrow(_count_udf, PAGE_CARD_COUNTS)
+    return pages.select(*_PAGE_COLUMNS).mapInArrow(_count_udf, PAGE_CARD_COUNTS)
 
 
 def page_yield(pages: DataFrame) -> DataFrame:

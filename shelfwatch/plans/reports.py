@@ -65,8 +65,10 @@ def column_widths(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history_column_widths(spark: SparkSession, folder: str) -> DataFrame:
-    """Display widths of the history report's columns."""
-    rows = ops.history_report(store.full_history(store_catalog(spark, folder), _history(spark, folder)))
+    """Display widths of the history report's columns; an empty catalogue is an error, as in the report."""
+    catalog = store_catalog(spark, folder)
+    require_rows(catalog)
+    rows = ops.history_report(store.full_history(catalog, _history(spark, folder)))
     return ops.column_widths(rows, ops.HISTORY_HEADERS, ops.HISTORY_WIDTH_FLOORS)
 
 

@@ -9,9 +9,9 @@ from shelfwatch.plans import app_views, reports
 from shelfwatch.schemas import TABLE_SCHEMAS
 from tests.test_reference_sql import JOBS
 
-EXPORTS = {"export_catalog_csv", "export_catalog_report", "export_history_report"}
+EXPORTS = {"export_catalog_csv", "export_catalog_report", "export_history_report", "history_column_widths"}
 #: Jobs that return rows even for empty input: one row per rule, one row per report column.
-FIXED_ROWS = {"check_constraints": 5, "column_widths": 5, "history_column_widths": 4}
+FIXED_ROWS = {"check_constraints": 5, "column_widths": 5}
 
 
 @pytest.fixture(scope="module")

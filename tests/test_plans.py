@@ -50,6 +50,11 @@ def test_no_python_outside_page_extraction(spark, sf0001):
     assert "MapInArrow" in plan(crawl_views.extract_cards(spark, sf0001))
 
 
+def test_pages_are_parsed_where_they_are_read(spark, sf0001):
+    for job in (crawl_views.extract_cards, crawl_views.page_yield):
+        assert "Exchange" not in plan(job(spark, sf0001)), job.__name__
+
+
 def test_run_level_facts_aggregate_partially(spark, sf0001):
     p = plan(feed_views.reject_invalid_runs(spark, sf0001))
     assert "partial_count" in p
