@@ -176,12 +176,12 @@ def _shared_shingles(items: DataFrame) -> DataFrame:
     )
 
 
-def with_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
-    """Append ``leaks``: the benchmark items found in each text, with place and similarity."""
+def with_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", name: str = "leaks") -> DataFrame:
+    """Append the column ``name``: the benchmark items found in each text, with place and similarity."""
     items = benchmark.select("item_id", "text").where(F.length("text") > 0)
     n_chars = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     n_blocks = max(1, math.ceil(2 * n_chars / BLOCK_CHARS))
-    out = docs.drop("leaks").withColumn("leaks", F.array().cast(T.ArrayType(LEAK)))
+    out = docs.drop(name).withColumn(name, F.array().cast(T.ArrayType(LEAK)))
     items = items.withColumn("block", F.pmod(F.hash("item_id"), F.lit(n_blocks)))
     if n_blocks > 1:
         checkpoint_dir(docs.sparkSession)
@@ -194,7 +194,7 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> Dat
             held_by = counted["shingle"].to_numpy().view(np.uint64), counted["n"].to_numpy()
         index = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex([(r["item_id"], r["text"]) for r in rows], held_by))
         found = W.with_text_columns(out, [T.StructField("_found", T.ArrayType(LEAK))], lambda texts, index=index: _find(index.value, texts), text)
-        out = found.withColumn("leaks", F.concat("leaks", "_found")).drop("_found")
+        out = found.withColumn(name, F.concat(name, "_found")).drop("_found")
     return out
 
 

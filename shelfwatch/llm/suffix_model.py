@@ -103,7 +103,7 @@ def _runs(stream: np.ndarray, predicted: np.ndarray) -> np.ndarray:
 class _Counter:
     """Sums counts by key, and gives them out whenever many keys have gathered."""
 
-    def __init__(self, kind: int, most: int = 500_000):
+    def __init__(self, kind: int, most: int = 2_000_000):
         self.kind, self.most, self.parts, self.size = kind, most, [], 0
 
     def add(self, keys: np.ndarray, weight: int = 1) -> Iterator[pa.RecordBatch]:
@@ -215,9 +215,12 @@ def _look_up(keys: np.ndarray, first: np.ndarray, codes: np.ndarray, logs: np.nd
     """Of each text: how many ``keys`` are among ``codes``, the sum of their ``logs``, and the other keys."""
     keys = keys.view(np.int64)
     if len(codes):
-        at = np.minimum(np.searchsorted(codes, keys), len(codes) - 1)
-        known = codes[at] == keys
-        found = np.where(known, logs[at], 0.0)
+        # Each different key is looked up once, in order, which is faster than finding every occurrence.
+        distinct, which = np.unique(keys, return_inverse=True)
+        at = np.minimum(np.searchsorted(codes, distinct), len(codes) - 1)
+        is_known = codes[at] == distinct
+        known = is_known[which]
+        found = np.where(is_known, logs[at], 0.0)[which]
     else:
         known, found = np.zeros(len(keys), bool), np.zeros(len(keys))
     n_known = np.concatenate([[0], np.cumsum(known)])[first]
@@ -267,8 +270,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
     scored.write.option("compression", "zstd").parquet(path)
     scored = spark.read.schema(scored.schema).parquet(path)
 
-    # Equal rows are scored as one and repeated at the end.
-    each = scored.groupBy("row_key", "doc_id", "held_out", "n_tokens", "score", "known", "log_counts").agg(F.count("*").alias("copies"))
+    # Equal rows are scored as one and repeated at the end. Sums are rounded by a text's place in its batch, so one of them is taken.
+    same = [F.min(c).alias(c) for c in ("doc_id", "held_out", "n_tokens", "score", "known", "log_counts")]
+    each = scored.groupBy("row_key").agg(*same, F.count("*").alias("copies"))
     rare = scored.select("row_key", F.explode("rare").alias("code"))
     found = (
         rare.join(words.where(F.col("n") < least), "code")

@@ -108,10 +108,48 @@ def test_targets_fill_up_by_weight_and_copies_follow(spark):
     assert {r.source: r.target for r in plan} == pytest.approx(expected)
     for source, target in expected.items():
         taken = sum(r.size * r.copies for r in plan if r.source == source)
-        assert taken == pytest.approx(target, rel=0.2) and all(r.copies <= 3 for r in plan)
+        longest = max(r.size for r in plan if r.source == source)
+        assert abs(taken - target) <= longest and all(r.copies <= 3 for r in plan)
     assert mixing.mix(docs).count() == sum(r.copies for r in plan) == mixing.mix(docs.repartition(7)).count()
 
 
+def test_sources_of_very_uneven_documents_come_within_one_document_of_their_targets(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "CELL_BITS", 2)
+    rnd = random.Random(8)
+    rows = [(i, "w " * int(rnd.paretovariate(0.8) * 5), None, rnd.choice("aaabbcdefg")) for i in range(900)]
+    rows += [(2000 + i, "same size", None, "a") for i in range(300)]
+    plan = mixing.plan_mix(documents(spark, rows)).collect()
+    for source in "abcdefg":
+        own = [r for r in plan if r.source == source]
+        assert abs(sum(r.size * r.copies for r in own) - own[0].target) <= max(r.size for r in own)
+        rate = own[0].target / own[0].source_size
+        assert {r.copies for r in own} <= {int(rate), int(rate) + 1}
+
+
+def test_mixing_keeps_the_documents_own_columns(spark):
+    docs = documents(spark, [(i, prose(i, 9), "en", "a") for i in range(5)])
+    own = docs.selectExpr("*", "'mine' as size", "'mine' as target", "'mine' as copies")
+    mixed = mixing.mix(own)
+    assert mixed.columns == [*own.columns, "copy"]
+    assert {(r.size, r.target, r.copies) for r in mixed.collect()} == {("mine", "mine", "mine")}
+    assert mixing.mix(docs.limit(0)).count() == 0
+
+
+def test_sketches_find_texts_with_many_changed_words():
+    """Pairs within the similarity limit must share a sketch; every changed word breaks up to five shingles."""
+    for share, least in ((0.05, 1.0), (0.1, 0.99), (0.15, 0.9)):
+        found, pairs = 0, 0
+        for seed in range(120):
+            text = prose(seed, 300)
+            changed = edited(text, share, seed)
+            if distance(text.split(), changed.split()) > 60:
+                continue
+            pairs += 1
+            sketches = near_duplicates._describe(decontamination._texts([text, changed]))[2]
+            found += bool(set(sketches[0].tolist()) & set(sketches[1].tolist()))
+        assert found >= least * pairs, share
+
+
 @pytest.mark.parametrize("range_bytes", [500, 1 << 20])
 def test_archives_round_trip_in_ranges_of_any_size(spark, range_bytes):
     html = [(1, "u1", "<p>été</p>"), (2, "u\n2", None), (3, None, "<p>été</p>"), (4, "u4", ""), (5, "u5", "x" * 100_000)]
