@@ -137,17 +137,10 @@ def test_mixing_keeps_the_documents_own_columns(spark):
 
 def test_sketches_find_texts_with_many_changed_words():
     """Pairs within the similarity limit must share a sketch; every changed word breaks up to five shingles."""
-    for share, least in ((0.05, 1.0), (0.1, 0.99), (0.15, 0.9)):
-        found, pairs = 0, 0
-        for seed in range(120):
-            text = prose(seed, 300)
-            changed = edited(text, share, seed)
-            if distance(text.split(), changed.split()) > 60:
-                continue
-            pairs += 1
-            sketches = near_duplicates._describe(decontamination._texts([text, changed]))[2]
-            found += bool(set(sketches[0].tolist()) & set(sketches[1].tolist()))
-        assert found >= least * pairs, share
+    for share, least in ((0.1, 0.99), (0.15, 0.9), (0.18, 0.88)):
+        pairs = [(text, edited(text, share, seed)) for seed, text in ((seed, prose(seed, 300)) for seed in range(400))]
+        sketches = [near_duplicates._describe(decontamination._texts(pair))[2] for pair in pairs]
+        assert sum(bool(set(a.tolist()) & set(b.tolist())) for a, b in sketches) >= least * len(pairs), share
 
 
 @pytest.mark.parametrize("range_bytes", [500, 1 << 20])
