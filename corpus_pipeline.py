@@ -3,7 +3,9 @@
 ``STAGES`` lists the steps in order. Each takes (spark, docs, folder) and
 returns documents for the next; ``run`` writes every step's result to the
 shared scratch folder and reads it back, so a lost executor costs no more than
-the step at work. All steps but the last return the columns of ``docs``.
+the step at work. All steps but the last return the columns of ``docs``, whatever
+their names; the last adds ``copy``. Null and empty texts have no words, so the
+quality rules drop them, and repeated rows end up as one.
 """
 
 from __future__ import annotations
@@ -38,8 +40,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    found = decontamination.with_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return found.where(F.size("leaks") == 0).select(*[F.col(f"`{c}`") for c in docs.columns])
+    found = decontamination.with_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), name="_found_leaks")
+    return found.where(F.size("_found_leaks") == 0).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
