@@ -135,12 +135,33 @@ def test_mixing_keeps_the_documents_own_columns(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
-def test_sketches_find_texts_with_some_changed_words():
-    """Every changed word breaks up to five shingles, so pairs near the similarity limit are often missed."""
-    for share, least in ((0.03, 1.0), (0.05, 0.99)):
-        pairs = [(text, edited(text, share, seed)) for seed, text in ((seed, prose(seed, 300)) for seed in range(400))]
-        sketches = [near_duplicates._describe(decontamination._texts(pair))[2] for pair in pairs]
-        assert sum(bool(set(a.tolist()) & set(b.tolist())) for a, b in sketches) >= least * len(pairs), share
+@pytest.mark.parametrize(("share", "least"), [(0.03, 1.0), (0.1, 0.99), (0.15, 0.95), (0.18, 0.85)])
+def test_sketches_find_texts_with_changed_words(share, least):
+    """Each changed word breaks up to five shingles, so a few pairs near the similarity limit share no sketch."""
+    pairs = [(text, edited(text, share, seed)) for seed, text in ((seed, prose(seed, 300)) for seed in range(400))]
+    places = near_duplicates._FIELDS.index(next(f for f in near_duplicates._FIELDS if f.name == "sketches"))
+    sketches = [near_duplicates._describe(decontamination._texts(pair))[places] for pair in pairs]
+    found = [bool(set(a.tolist()) & set(b.tolist())) for a, b in sketches]
+    assert sum(found) >= least * len(pairs)
+
+
+def test_near_duplicate_classes_equal_those_of_all_pairs(spark):
+    """Groups of edited copies, and texts that only share a long passage, against the distances of all pairs."""
+    rnd, passage = random.Random(5), prose(900, 60)
+    texts = [prose(i, rnd.randint(60, 90)) for i in range(10)]
+    texts += [edited(text, share, 40 + k) for text in texts[:6] for k, share in enumerate((0.02, 0.05, 0.1))]
+    texts += [f"{prose(200 + i, 30)} {passage} {prose(300 + i, 30)}" for i in range(12)]
+    texts += [edited(text, 0.05, 7) for text in texts[-3:]]
+    root = list(range(len(texts)))
+    for i, a in enumerate(texts):
+        for j in range(i):
+            b = texts[j]
+            x, y = a.lower().split(), b.lower().split()
+            if root[i] != root[j] and distance(x, y) <= 0.2 * max(len(x), len(y)):
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    found = near_duplicates.near_duplicate_classes(documents(spark, [(i, t, None, None) for i, t in enumerate(texts)]))
+    assert {r.doc_id: r.class_id for r in found.collect()} == dict(enumerate(root))
 
 
 @pytest.mark.parametrize("range_bytes", [500, 1 << 20])
