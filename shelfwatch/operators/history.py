@@ -7,11 +7,18 @@ before feed rows, then ``seq``.
 
 from __future__ import annotations
 
+import re
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ORDER = ["observed_at", "from_feed", "seq"]
 
+#: Runs of characters that Unicode counts as white space.
+_SPACES = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+
 
 def titled_history(books: DataFrame, history: DataFrame, saved: DataFrame) -> DataFrame:
     """All history rows: those of the stored tables with their book's title, and the feed's saved rows."""
@@ -77,3 +84,33 @@ def compact_history(rows: DataFrame) -> DataFrame:
     )
     until = F.lead("valid_from").over(Window.partitionBy("title").orderBy("period"))
     return periods.select("title", "period", "price", "availability", "valid_from", "last_seen", until.alias("valid_until"), "snapshots")
+
+
+def plain_spelling(title: str) -> str:
+    """A title in lower case and composed characters, with single spaces inside and none around it."""
+    return _SPACES.sub(" ", unicodedata.normalize("NFC", title.lower())).strip(" ")
+
+
+def with_product_key(rows: DataFrame) -> DataFrame:
+    """Append ``product_key``, equal for spellings that differ only in case, spacing or Unicode form."""
+
+    @F.pandas_udf("string")
+    def keys(titles: pd.Series) -> pd.Series:
+        return titles.map(plain_spelling, na_action="ignore")
+
+    return rows.withColumn("product_key", keys("title"))
+
+
+def merged_products(rows: DataFrame) -> DataFrame:
+    """One row for each ``product_key``: its first title, how often and when it was seen, and its two newest prices."""
+    order = Window.partitionBy("product_key").orderBy(*ORDER)
+    numbered = rows.withColumn("place", F.row_number().over(order)).withColumn("before", F.lag("price").over(order))
+    return numbered.groupBy("product_key").agg(
+        F.min_by("title", "place").alias("title"),
+        F.count_distinct("title").alias("spellings"),
+        F.count("*").alias("snapshots"),
+        F.min("observed_at").alias("first_seen"),
+        F.max("observed_at").alias("last_seen"),
+        F.max_by("price", "place").alias("current_price"),
+        F.max_by("before", "place").alias("previous_price"),
+    )

@@ -51,6 +51,17 @@ def _written(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def merge_split_products(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Products whose title was spelled in several ways, joined to one product with one history.
+
+    Writes ``history`` (every row with its ``product_key``) and ``products``
+    under ``out_dir``.
+    """
+    out_dir = out_dir or scratch_path(spark, "merged_products")
+    history = _written(ops.with_product_key(_history(spark, folder)), f"{out_dir}/history")
+    return _written(ops.merged_products(history), f"{out_dir}/products").drop("product_key")
+
+
 def consolidate_history(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """One price history from the stored tables, the feed, fetched pages and landed cards, counting nothing twice.
 

@@ -113,3 +113,26 @@ def test_newest_prices_when_stored_rows_are_newer_than_runs(spark):
     steps = after_each_run(saved, before).withColumn("changed", is_change("after")).withColumn("was", is_change("before")).collect()
     assert {(r.title, r.request_id): ([x.price for x in r.after], r.was, r.changed) for r in steps} == {
         ("A", 1): ([3.0, 2.0], True, True), ("A", 2): ([3.0, 3.0], True, False), ("B", 3): ([6.0, 5.0], False, True)}
+
+
+def test_spellings_of_one_title_become_one_product(spark):
+    rnd = random.Random(6)
+    spellings = {"café au lait": ["Café au lait", "cafe\u0301  AU lait", " café\u00a0au lait\n"], "cafe au lait": ["Cafe au lait"], "b": ["B", "b "], "": [" "]}
+    rows = []
+    for i in range(200):
+        row = (rnd.choice(sum(spellings.values(), [])), RUN1.replace(hour=rnd.randint(0, 5)), rnd.random() < 0.5, i, float(i), None)
+        rows += [row] * rnd.choice([1, 1, 2])
+    df = spark.createDataFrame(rows, "title string, observed_at timestamp, from_feed boolean, seq long, price double, availability string")
+    found = {r.product_key: r for r in ops.merged_products(ops.with_product_key(df)).collect()}
+    assert found.keys() == spellings.keys()
+    for key, titles in spellings.items():
+        own = sorted((r for r in rows if r[0] in titles), key=lambda r: r[1:4])
+        assert tuple(found[key])[1:] == (own[0][0], len({r[0] for r in own}), len(own), own[0][1], own[-1][1], own[-1][4], own[-2][4])
+
+
+def test_merged_products_keep_every_history_row(spark, sf0001):
+    out = scratch_path(spark, "merged")
+    merged = history_views.merge_split_products(spark, sf0001, out)
+    history = spark.read.parquet(f"{out}/history")
+    assert merged.agg(F.sum("snapshots")).first()[0] == history.count() > 0
+    assert merged.count() == history.select("product_key").distinct().count() < history.select("title").distinct().count()
