@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 ORDER = ["observed_at", "from_feed", "seq"]
 
+#: Days that are summed up as one where a price stands for all of them.
+BLOCK = 32
+
 #: Runs of characters that Unicode counts as white space.
 _SPACES = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
@@ -65,6 +68,43 @@ def monthly_price_trends(rows: DataFrame) -> DataFrame:
     return months.withColumn("previous_avg", F.lag("avg_price").over(Window.partitionBy("title").orderBy("month")))
 
 
+def _steps(begin: Column, end: Column, size: int) -> Column:
+    """Spans of ``size`` days from ``begin`` up to ``end``, exclusive; none if they are equal."""
+    spans = F.transform(F.sequence(begin, end - size, F.lit(size)), lambda d: F.struct(d.alias("begin"), F.lit(size).alias("days")))
+    return F.when(end > begin, spans).otherwise(F.array().cast("array<struct<begin: int, days: int>>"))
+
+
+def figures_by_day(rows: DataFrame) -> DataFrame:
+    """The catalogue's size, mean price and extremes at the end of every day: day, total, avg_price, max_price, min_price.
+
+    A title counts with all rows at its latest instant so far, also on days
+    without rows, from its first day to the last one of all titles. Prices
+    are summed up by the days between which they stand. The number of such
+    pairs depends on the calendar and not on the catalogue, so only they are
+    spread over the days, whole blocks of days at once.
+    """
+    sums = [F.sum("total").alias("total"), F.sum("price").alias("price"), F.max("max_price").alias("max_price"), F.min("min_price").alias("min_price")]
+    instants = rows.groupBy("title", "observed_at").agg(
+        F.count("*").alias("total"), F.sum("price").alias("price"), F.max("price").alias("max_price"), F.min("price").alias("min_price")
+    )
+    day = F.unix_date(F.to_date("observed_at"))
+    states = instants.groupBy("title", day.alias("begin")).agg(
+        F.max_by(F.struct("total", "price", "max_price", "min_price"), "observed_at").alias("state")
+    )
+    after_last = rows.agg(F.max(day) + 1).scalar()
+    following = F.lead("begin").over(Window.partitionBy("title").orderBy("begin"))
+    periods = states.withColumn("end", following).groupBy("begin", "end").agg(
+        *[f(f"state.{c}").alias(c) for c, f in {"total": F.sum, "price": F.sum, "max_price": F.max, "min_price": F.min}.items()]
+    ).withColumn("end", F.coalesce("end", after_last))
+    first_block = F.least(F.ceil(F.col("begin") / BLOCK).cast("int") * BLOCK, "end")
+    last_block = F.greatest(F.floor(F.col("end") / BLOCK).cast("int") * BLOCK, first_block)
+    spans = F.concat(_steps(F.col("begin"), first_block, 1), _steps(first_block, last_block, BLOCK), _steps(last_block, F.col("end"), 1))
+    spread = periods.select(F.inline(spans), "total", "price", "max_price", "min_price").groupBy("begin", "days").agg(*sums)
+    each = F.explode(F.sequence("begin", F.col("begin") + F.col("days") - 1)).alias("day")
+    days = spread.select(each, "total", "price", "max_price", "min_price").groupBy("day").agg(*sums)
+    return days.select(F.date_from_unix_date("day").alias("day"), "total", (F.col("price") / F.col("total")).alias("avg_price"), "max_price", "min_price")
+
+
 def compact_history(rows: DataFrame) -> DataFrame:
     """Periods in which a title's price and availability stayed the same.
 

@@ -55,6 +55,7 @@ PANEL_SCHEMA = T.StructType([
     T.StructField("availability", T.StringType()),
     T.StructField("in_stock", T.BooleanType()),
     T.StructField("label", T.StringType()),
+    T.StructField("last_updated", T.TimestampType()),
     T.StructField("total", T.LongType()),
     T.StructField("json", T.StringType()),
 ])
@@ -77,6 +78,7 @@ def dashboard(books: DataFrame, history: DataFrame) -> DataFrame:
         display_title=truncate_title("title", LISTING_CUT), price=F.col("current_price"),
         price_text=format_money("current_price"), rating=F.col("rating"), stars=rating_stars("rating"),
         availability=F.col("availability"), in_stock=in_stock("availability"), label=minute_label("last_updated"),
+        last_updated=F.col("last_updated"),
     )
     changes = with_position(
         store.price_changes(books, history), [F.abs("difference").desc(), F.col("title"), F.col("book_id")]
@@ -172,6 +174,15 @@ def refreshed_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard_home(spark, folder, store_dir)
 
 
+def scrape_to_dashboard(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
+    """From fetched pages to the dashboard: the scheduled scrape is saved, then all panels show the store as it stands."""
+    store_dir = store_dir or scratch_path(spark, "store")
+    scrape.run_scrape_job(spark, folder, store_dir)
+    return dashboard_home(spark, folder, store_dir).select(
+        "panel", "position", "book_id", "title", "rating", "price", "previous_price", "difference", "availability", "last_updated", "total"
+    )
+
+
 def scrape_change_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The change lines that the scheduled scrape prints once its runs are saved."""
     store_dir = scratch_path(spark, "store")

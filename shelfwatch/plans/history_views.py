@@ -41,6 +41,11 @@ def monthly_price_trends(spark: SparkSession, folder: str) -> DataFrame:
     return ops.monthly_price_trends(_history(spark, folder))
 
 
+def catalog_figures_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard's headline figures for every past day."""
+    return ops.figures_by_day(_history(spark, folder))
+
+
 def compact_price_history(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The history as periods of unchanged price and availability, written and read back."""
     return _written(ops.compact_history(_history(spark, folder)), out_dir or scratch_path(spark, "compact_history"))

@@ -1,5 +1,6 @@
 """Restocks, consolidation and the change log of scrapes against plain loops."""
 
+import datetime as dt
 import os
 import random
 from collections import Counter, defaultdict
@@ -115,6 +116,20 @@ def test_newest_prices_when_stored_rows_are_newer_than_runs(spark):
         ("A", 1): ([3.0, 2.0], True, True), ("A", 2): ([3.0, 3.0], True, False), ("B", 3): ([6.0, 5.0], False, True)}
 
 
+def test_figures_of_days_between_sightings(spark):
+    """Gaps of up to half a year, several rows at one instant, and titles seen once."""
+    rnd = random.Random(8)
+    rows = [(t, RUN1 + dt.timedelta(days=rnd.choice([1, 40, 170]) * rnd.randint(0, 2), hours=rnd.randint(0, 2)), float(rnd.randint(1, 99))) for t in "aabbbcccccd" for _ in range(2)]
+    found = {r.day: tuple(r)[1:] for r in ops.figures_by_day(spark.createDataFrame(rows, "title string, observed_at timestamp, price double")).collect()}
+    first, last = min(r[1] for r in rows).date(), max(r[1] for r in rows).date()
+    expected = {}
+    for day in (first + dt.timedelta(days=i) for i in range((last - first).days + 1)):
+        past = [r for r in rows if r[1].date() <= day]
+        prices = [p for t, at, p in past if at == max(r[1] for r in past if r[0] == t)]
+        expected[day] = (len(prices), pytest.approx(sum(prices) / len(prices)), max(prices), min(prices))
+    assert found == expected and len(found) > 100
+
+
 def test_spellings_of_one_title_become_one_product(spark):
     rnd = random.Random(6)
     spellings = {"café au lait": ["Café au lait", "cafe\u0301  AU lait", " café\u00a0au lait\n"], "cafe au lait": ["Cafe au lait"], "b": ["B", "b "], "": [" "]}

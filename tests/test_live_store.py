@@ -70,6 +70,10 @@ def test_every_view_shows_the_new_prices(spark, folder, refreshed):
 def test_jobs_that_refresh_then_show(spark, folder):
     listing = app_views.refreshed_dashboard(spark, folder).where("panel = 'listing'").collect()
     assert sorted(r.price for r in listing) == [7.0, 8.0, 12.0]
+    panels = app_views.scrape_to_dashboard(spark, folder).orderBy("panel", "position").collect()
+    assert [(r.title, r.price, r.last_updated) for r in panels if r.panel == "listing"] == [("New", 7.0, NOW), ("Newer", 8.0, NOW), ("Old", 12.0, NOW), ("Third page", 9.0, NOW)]
+    assert [(r.book_id, r.previous_price, r.price) for r in panels if r.panel == "change"] == [(1, 10.0, 12.0)]
+    assert [r.total for r in panels if r.panel == "summary"] == [4]
     [line] = app_views.scrape_change_messages(spark, folder).collect()
     assert "Old" in line.message
 

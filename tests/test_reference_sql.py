@@ -64,6 +64,7 @@ JOBS = {
     "export_history_report": reports.export_history_report,
     "restock_alerts": history_views.restock_alerts,
     "monthly_price_trends": history_views.monthly_price_trends,
+    "catalog_figures_by_day": history_views.catalog_figures_by_day,
     "compact_price_history": history_views.compact_price_history,
 }
 
