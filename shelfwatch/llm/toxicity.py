@@ -1,18 +1,23 @@
 """Score texts for toxicity with a small recurrent network.
 
-Each word becomes a few numbers: how much more often the word itself, and the
-character trigrams it is made of, stand in toxic than in other labelled texts,
-and its length. A bidirectional gated recurrent network reads overlapping
-windows of words, attention pools its states into one vector per window, and a
-text's score is that of its most toxic window. Nothing but the text is an input.
+The network reads a word as two learned vectors: one of the word itself and
+the mean of those of its characters, each taken with the two before it. Both
+are trained together with the layers above them, so a new or misspelled word is
+judged by its characters. A word's vector starts from how much more often it
+stands in toxic than in other labelled texts. A bidirectional gated recurrent network reads
+overlapping windows of words, attention pools its states into one vector per
+window, and a text's score is that of its most toxic window. Nothing but the
+text is an input.
 
 The network is trained in numpy on the driver, on at most ``SAMPLE`` labelled
-documents drawn by hash; a document's own words are left out of the statistics
-it is trained on. Every text is then scored whole, in tasks.
+documents drawn by hash. A label says that a text is toxic, not where: the
+windows to train on are those whose words stand in other toxic texts more often
+than elsewhere. Every text is then scored whole, in tasks.
 
 Null and empty texts have no window and score 0. Without toxic and other
 examples to learn from, every score is 0. Null labels are ignored; repeated
-rows get equal scores.
+rows get equal scores. Columns of ``docs`` named ``score`` or ``predicted`` are
+replaced; all others stay.
 """
 
 from __future__ import annotations
@@ -29,12 +34,24 @@ SAMPLE = 6000
 WINDOW = 32
 STRIDE = 16
 HIDDEN = 8
-EPOCHS = 30
+EPOCHS = 15
 #: Windows of each document that are trained on: the most suspicious ones.
 TRAINED_WINDOWS = 3
-#: Log-odds tables are indexed by this many bits of a hash.
-WORD_BITS, TRIGRAM_BITS = 20, 16
-FEATURES = 4
+#: Numbers in the vector of a word, and in that of a character with the two before it.
+VECTOR = 8
+FEATURES = 2 * VECTOR
+#: Vectors of characters are found by this many bits of a hash.
+CHARACTER_BITS = 14
+#: Words in fewer texts of the sample have no vector of their own: it would only learn those texts by heart.
+LEAST_TEXTS = 2
+#: Share of word vectors left out in each step of training, so that characters are learnt from too.
+LEFT_OUT = 0.2
+#: A word's vector starts from this much of its log-odds of standing in toxic texts, and shrinks by ``DECAY`` of a step.
+START, DECAY = 0.5, 0.1
+#: Words in so many texts start from half of that, rarer ones from less.
+FEW = 5
+#: Step size of the training.
+RATE = 0.01
 
 
 def held_out(part: int = 5, rest: int = 0) -> Column:
@@ -42,27 +59,72 @@ def held_out(part: int = 5, rest: int = 0) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % part == rest
 
 
-def _units(texts: W.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Slots, starts and ends of words, each text's first word, and the slot of the trigram that ends at each byte."""
-    starts, ends, first = texts.spans(W.ALPHANUMERIC[texts.data])
-    slots = (texts.hashes(starts, ends, lower=True) >> np.uint64(64 - WORD_BITS)).astype(np.int64)
-    lowered = W.LOWER[texts.data].astype(np.uint32)
-    code = lowered.copy()
-    code[1:] += lowered[:-1] << np.uint32(8)
-    code[2:] += lowered[:-2] << np.uint32(16)
-    trigrams = ((code * np.uint32(0x9E3779B1)) >> np.uint32(32 - TRIGRAM_BITS)).astype(np.int32)
-    return slots, starts, ends, first, trigrams
+def _ranges(begin: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places of ranges, one range after the other, and how far each lies from its range's begin."""
+    offset = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
+    return np.repeat(begin, length) + offset, offset
 
 
-def _features(word_odds: np.ndarray, trigram_odds: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Input vectors of words: own log-odds, mean trigram log-odds, whether the word stands out, length."""
-    total = np.zeros(len(trigram_odds) + 1)
-    np.cumsum(trigram_odds, out=total[1:])
-    low = np.minimum(starts + 2, ends)
-    n = ends - low
-    mean = (total[ends] - total[low]) / np.maximum(n, 1)
-    length = ends - starts
-    return np.column_stack([word_odds, mean, word_odds > 1.5, np.minimum(length, 20) / 10.0 - 0.5]).astype(np.float32)
+class Spelling:
+    """Hashed characters of words: ``length[i]`` of them for word i, one word after the other."""
+
+    def __init__(self, characters: np.ndarray, length: np.ndarray):
+        self.characters, self.length = characters, length
+        self.begin = np.cumsum(length) - length
+
+    def only(self, chosen: np.ndarray) -> Spelling:
+        """That of the ``chosen`` words."""
+        return Spelling(self.characters[_ranges(self.begin[chosen], self.length[chosen])[0]], self.length[chosen])
+
+
+class Words:
+    """The words of a slice of texts: ``word`` tells which of the distinct ones each is, ``first`` where each text begins.
+
+    ``hashes`` and ``spelling`` are those of the distinct words.
+    """
+
+    def __init__(self, texts: W.Texts):
+        self.starts, self.ends, self.first = texts.spans(W.ALPHANUMERIC[texts.data])
+        self.hashes, at, self.word = np.unique(texts.hashes(self.starts, self.ends, lower=True), return_index=True, return_inverse=True)
+        length = (self.ends - self.starts)[at]
+        position, place = _ranges(self.starts[at], length)
+        lowered = W.LOWER[texts.data].astype(np.uint32)
+        code = lowered[position]
+        for back in (1, 2):
+            code |= np.where(place >= back, lowered[position - np.minimum(place, back)], 0).astype(np.uint32) << np.uint32(8 * back)
+        self.spelling = Spelling(((code * np.uint32(0x9E3779B1)) >> np.uint32(32 - CHARACTER_BITS)).astype(np.int32), length)
+
+
+def _summed(values: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
+    """Sums of the rows of ``values`` that belong to each of ``n`` places."""
+    return np.column_stack([np.bincount(at, column, n) for column in values.T]).astype(np.float32)
+
+
+class Vectors:
+    """Learned vectors of the words in ``known`` (sorted hashes) and of characters; other words have a zero vector."""
+
+    def __init__(self, known: np.ndarray):
+        self.known = known
+        self.tables = {"words": np.zeros((len(known) + 1, VECTOR), np.float32), "characters": np.zeros((1 << CHARACTER_BITS, VECTOR), np.float32)}
+
+    def rows(self, hashes: np.ndarray) -> np.ndarray:
+        """Row of each word in its table; the last one is for unknown words."""
+        at = np.searchsorted(self.known, hashes)
+        return np.where(np.append(self.known, np.uint64(0))[at] == hashes, at, len(self.known))
+
+    def of(self, rows: np.ndarray, spelling: Spelling) -> np.ndarray:
+        """Input of the network for each word."""
+        if not len(rows):
+            return np.zeros((0, FEATURES), np.float32)
+        spelled = np.add.reduceat(self.tables["characters"][spelling.characters], spelling.begin) / spelling.length[:, None]
+        return np.concatenate([self.tables["words"][rows], spelled], axis=1).astype(np.float32)
+
+    def gradients(self, rows: np.ndarray, spelling: Spelling, slope: np.ndarray) -> dict[str, np.ndarray]:
+        """Gradients of both tables, from those of each word's input."""
+        own = _summed(slope[:, :VECTOR], rows, len(self.known) + 1)
+        own[-1] = 0
+        spelled = np.repeat(slope[:, VECTOR:] / spelling.length[:, None], spelling.length, axis=0)
+        return {"words": own, "characters": _summed(spelled, spelling.characters, 1 << CHARACTER_BITS)}
 
 
 def _windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -75,11 +137,11 @@ def _windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return begin, np.minimum(first[text + 1] - begin, WINDOW), text
 
 
-def _gather(features: np.ndarray, begin: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Inputs (word in window, window, feature), zero beyond a window's words, and the mask of its words."""
+def _places(begin: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index of each word (word in window, window) and the mask of those that lie within their window."""
     steps = np.arange(WINDOW)[:, None]
     mask = steps < size
-    return features[np.where(mask, begin + steps, 0)] * mask[:, :, None], mask
+    return np.where(mask, begin + steps, 0), mask
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -129,7 +191,7 @@ class Network:
         return (p, (states, attention, pooled, trace_f, trace_b)) if keep else p
 
     def gradients(self, x: np.ndarray, slope: np.ndarray, kept) -> dict[str, np.ndarray]:
-        """Gradients of a loss whose derivative by each window's output before the logistic is ``slope``."""
+        """Gradients of a loss whose derivative by each window's output before the logistic is ``slope``; ``input`` is that of ``x``."""
         states, attention, pooled, trace_f, trace_b = kept
         out = {"o": pooled.T @ slope, "c": slope.sum(keepdims=True)}
         d_pooled = slope[:, None] * self.weights["o"]
@@ -137,6 +199,7 @@ class Network:
         d_energy = attention * (d_attention - (attention * d_attention).sum(axis=0))
         out["a"] = np.einsum("tb,tbh->h", d_energy, states)
         d_states = attention[:, :, None] * d_pooled + d_energy[:, :, None] * self.weights["a"]
+        out["input"] = np.zeros_like(x)
         for way, trace, part in (("f", trace_f, slice(0, HIDDEN)), ("b", trace_b, slice(HIDDEN, None))):
             u = self.weights[way + "h"]
             dw, du, dc, dh = np.zeros_like(self.weights[way + "x"]), np.zeros_like(u), np.zeros(3 * HIDDEN, np.float32), 0.0
@@ -146,107 +209,130 @@ class Network:
                 given = np.concatenate([dh * (h - new) * z * (1 - z), d_new * own * r * (1 - r), d_new], axis=1)
                 recurrent = np.concatenate([given[:, : 2 * HIDDEN], d_new * r], axis=1)
                 dw += x[t].T @ given
+                out["input"][t] += given @ self.weights[way + "x"].T
                 du += h.T @ recurrent
                 dc += given.sum(axis=0)
                 dh = dh * z + recurrent @ u.T
             out |= {way + "x": dw, way + "h": du, way + "c": dc}
         return out
 
-    def train(self, x: np.ndarray, mask: np.ndarray, target: np.ndarray, weight: np.ndarray, epochs: int = EPOCHS, rate: float = 0.02, batch: int = 256) -> None:
-        """Adam on the weighted cross-entropy."""
-        rng = np.random.default_rng(5)
-        mean = {k: np.zeros_like(w) for k, w in self.weights.items()}
-        square = {k: np.zeros_like(w) for k, w in self.weights.items()}
-        step = 0
-        for _ in range(epochs):
-            order = rng.permutation(len(target))
-            for at in range(0, len(order), batch):
-                own = order[at : at + batch]
-                p, kept = self.forward(x[:, own], mask[:, own], keep=True)
-                step += 1
-                for k, g in self.gradients(x[:, own], ((p - target[own]) * weight[own] / len(own)).astype(np.float32), kept).items():
-                    mean[k] = 0.9 * mean[k] + 0.1 * g
-                    square[k] = 0.99 * square[k] + 0.01 * g * g
-                    self.weights[k] -= (rate * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-6)).astype(np.float32)
+
+class Adam:
+    """Steps of gradient descent scaled by each weight's own past gradients."""
+
+    def __init__(self, weights: dict[str, np.ndarray], decay: float = 0.0):
+        self.weights, self.decay, self.step = weights, decay, 0
+        self.mean = {k: np.zeros_like(w) for k, w in weights.items()}
+        self.square = {k: np.zeros_like(w) for k, w in weights.items()}
+
+    def apply(self, gradients: dict[str, np.ndarray]) -> None:
+        self.step += 1
+        for k, w in self.weights.items():
+            g = gradients[k]
+            self.mean[k] += 0.1 * (g - self.mean[k])
+            self.square[k] += 0.01 * (g * g - self.square[k])
+            scale = np.sqrt(self.square[k] / (1 - 0.99**self.step)) + 1e-6
+            w -= (RATE * (self.mean[k] / (1 - 0.9**self.step) / scale + self.decay * w)).astype(np.float32)
 
 
 def _odds(toxic: np.ndarray, other: np.ndarray, n_toxic: int, n_other: int) -> np.ndarray:
-    """Smoothed log ratio of the shares of toxic and other texts that hold a unit; 0 for one never seen."""
+    """Smoothed log ratio of the shares of toxic and other texts that hold a word; 0 for one never seen."""
     share = n_toxic / (n_toxic + n_other)
     return np.log((toxic + share) / n_toxic) - np.log((other + 1 - share) / n_other)
 
 
-def _suspicious(features: np.ndarray, first: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Inputs, masks and targets of the windows of each text that hold the most suspicious words.
+def _counts(column: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words that stand in ``LEAST_TEXTS`` texts or more, sorted, and how many other and toxic texts hold each."""
+    hashes, counts = np.zeros(0, np.uint64), np.zeros((2, 0))
+    for at, part in W.slices(column):
+        words = Words(part)
+        text, word = np.divmod(np.unique(np.repeat(np.arange(len(part)), np.diff(words.first)) * len(words.hashes) + words.word), max(1, len(words.hashes)))
+        own = np.stack([np.bincount(word, toxic[at + text] == kind, len(words.hashes)) for kind in (False, True)])
+        hashes, place = np.unique(np.concatenate([hashes, words.hashes]), return_inverse=True)
+        counts = np.stack([np.bincount(place, np.concatenate(both), len(hashes)) for both in zip(counts, own, strict=True)])
+    shared = counts.sum(axis=0) >= LEAST_TEXTS
+    return hashes[shared], counts[:, shared]
+
+
+def _suspicious(words: Words, odds: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, size and text of the windows of each text that hold the most suspicious words.
 
     A toxic text needs only one toxic window; all windows of another are harmless.
     """
-    begin, size, text_of = _windows(first)
-    total = np.concatenate([[0.0], np.cumsum(np.maximum(features[:, 0], 0))])
+    begin, size, text_of = _windows(words.first)
+    total = np.concatenate([[0.0], np.cumsum(np.maximum(odds, 0))])
     order = np.lexsort((total[begin] - total[begin + size], text_of))
     rank = np.arange(len(order)) - np.searchsorted(text_of, text_of[order])
     chosen = order[rank < np.where(toxic[text_of[order]], 1, TRAINED_WINDOWS)]
-    x, mask = _gather(features, begin[chosen], size[chosen]) if len(chosen) else (np.zeros((WINDOW, 0, FEATURES), np.float32), np.zeros((WINDOW, 0), bool))
-    return x, mask, toxic[text_of[chosen]].astype(np.float32)
+    return begin[chosen], size[chosen], text_of[chosen]
 
 
 class Classifier:
-    """The trained network with its log-odds tables."""
+    """The trained network with its vectors."""
 
     def __init__(self, texts: list[str], toxic: np.ndarray):
         self.network = None
         n_toxic, n_other = int(toxic.sum()), int((~toxic).sum())
         if not n_toxic or not n_other:
             return
+        # The sample is read in slices, once to count words and once to choose windows.
         column = pa.array(texts, pa.large_string())
-        words = np.zeros((2, 1 << WORD_BITS), np.int32)
-        grams = np.zeros((2, 1 << TRIGRAM_BITS), np.int32)
-
-        def places(part: W.Texts, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            """Text of each word and of each byte in a slice."""
-            text = np.arange(len(part))
-            return np.repeat(text, np.diff(first)), np.repeat(text, np.diff(part.offsets))
-
-        # The sample is read in slices, once to count units and once to choose windows.
+        known, (other_texts, toxic_texts) = _counts(column, toxic)
+        self.vectors = Vectors(known)
+        held = toxic_texts + other_texts
+        self.vectors.tables["words"][:-1, 0] = START * _odds(toxic_texts, other_texts, n_toxic, n_other) * held / (held + FEW)
+        counts = np.append(other_texts, 1), np.append(toxic_texts, 1)
+        windows, target = [], []
         for at, part in W.slices(column):
-            slots, _, _, first, trigrams = _units(part)
-            for counts, units, text_of in zip((words, grams), (slots, trigrams), places(part, first), strict=True):
-                distinct = np.unique(text_of * counts.shape[1] + units)
-                text, unit = np.divmod(distinct, counts.shape[1])
-                np.add.at(counts, (toxic[at + text].astype(np.int8), unit), 1)
-        self.word_odds = _odds(words[1], words[0], n_toxic, n_other).astype(np.float32)
-        self.word_odds[words.sum(axis=0) < 2] = 0
-        self.trigram_odds = _odds(grams[1], grams[0], n_toxic, n_other).astype(np.float32)
-
-        chosen: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        for at, part in W.slices(column):
-            slots, starts, ends, first, trigrams = _units(part)
-            own = toxic[at : at + len(part)]
-            # Each text is trained on as if it had not been counted.
-            word_odds, trigram_odds = (
-                _odds(counts[1][units] - own[text_of], counts[0][units] - ~own[text_of], n_toxic, n_other)
-                for counts, units, text_of in zip((words, grams), (slots, trigrams), places(part, first), strict=True)
-            )
-            chosen.append(_suspicious(_features(word_odds, trigram_odds, starts, ends), first, own))
-        x, mask, target = (np.concatenate(parts, axis=axis) for parts, axis in zip(zip(*chosen, strict=True), (1, 1, 0), strict=True))
-        if not len(target):
-            return
-        weight = np.where(target > 0, max(1.0, 0.5 * (1 - target).sum() / max(1.0, target.sum())), 1.0).astype(np.float32)
+            words = Words(part)
+            rows, own = self.vectors.rows(words.hashes)[words.word], toxic[at : at + len(part)]
+            held = np.repeat(own, np.diff(words.first))
+            # A text's own words don't count as evidence against it.
+            odds = np.where(rows < len(known), _odds(counts[1][rows] - held, counts[0][rows] - ~held, n_toxic, n_other), 0)
+            begin, size, text_of = _suspicious(words, odds, own)
+            windows += [part.data[words.starts[b] : words.ends[b + n - 1]] for b, n in zip(begin, size, strict=True)]
+            target.append(own[text_of])
+        if windows:
+            self._train(W.Texts(np.concatenate(windows), np.cumsum([0, *map(len, windows)])), np.concatenate(target).astype(np.float32))
+
+    def _train(self, windows: W.Texts, target: np.ndarray, batch: int = 256) -> None:
+        """Fit vectors and network to the weighted cross-entropy of windows."""
+        rng = np.random.default_rng(5)
         self.network = Network()
-        self.network.train(x, mask, target, weight, epochs=max(4, min(200, EPOCHS * 4000 // len(target))))
+        words = Words(windows)
+        rows = self.vectors.rows(words.hashes)
+        places, mask = _places(words.first[:-1], np.diff(words.first))
+        places = words.word[places]
+        weight = np.where(target > 0, max(1.0, 0.5 * (1 - target).sum() / max(1.0, target.sum())), 1.0)
+        layers, tables = Adam(self.network.weights), Adam(self.vectors.tables, DECAY)
+        for _ in range(max(4, min(200, EPOCHS * 4000 // len(target)))):
+            order = rng.permutation(len(target))
+            for at in range(0, len(order), batch):
+                own = order[at : at + batch]
+                kept = np.repeat(mask[:, own, None], FEATURES, axis=2)
+                kept[:, :, :VECTOR] &= rng.random((WINDOW, len(own), 1)) >= LEFT_OUT
+                used, place = np.unique(places[:, own], return_inverse=True)
+                spelling = words.spelling.only(used)
+                x = self.vectors.of(rows[used], spelling)[place] * kept
+                p, trace = self.network.forward(x, mask[:, own], keep=True)
+                slope = ((p - target[own]) * weight[own] / len(own)).astype(np.float32)
+                gradients = self.network.gradients(x, slope, trace)
+                by_word = _summed((gradients["input"] * kept).reshape(-1, FEATURES), place.ravel(), len(used))
+                tables.apply(self.vectors.gradients(rows[used], spelling, by_word))
+                layers.apply(gradients)
 
     def score(self, texts: W.Texts) -> np.ndarray:
         """Score of each text: that of its most toxic window."""
         out = np.zeros(len(texts))
         if self.network is None:
             return out
-        slots, starts, ends, first, trigrams = _units(texts)
-        features = _features(self.word_odds[slots], self.trigram_odds[trigrams], starts, ends)
-        begin, size, text_of = _windows(first)
+        words = Words(texts)
+        inputs = self.vectors.of(self.vectors.rows(words.hashes), words.spelling)
+        begin, size, text_of = _windows(words.first)
         for at in range(0, len(begin), 2048):
             part = slice(at, at + 2048)
-            x, mask = _gather(features, begin[part], size[part])
-            np.maximum.at(out, text_of[part], self.network.forward(x, mask))
+            places, mask = _places(begin[part], size[part])
+            np.maximum.at(out, text_of[part], self.network.forward(inputs[words.word[places]] * mask[:, :, None], mask))
         return np.clip(out, 0.0, 1.0)
 
 

@@ -7,10 +7,11 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwatch.llm import boilerplate, licenses, quality, suffix_model, toxicity
+from shelfwatch.llm import boilerplate, licenses, quality, suffix_model, toxicity, words
 from tests.llm.helpers import ODD, documents, prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -174,6 +175,30 @@ def test_network_gradients():
         below = loss()
         w[at] += 1e-3
         assert (above - below) / 2e-3 == pytest.approx(float(np.ravel(gradients[name][at])[0]), abs=1e-4)
+    x[2, 1, 3] += 1e-3
+    above = loss()
+    x[2, 1, 3] -= 2e-3
+    assert (above - loss()) / 2e-3 == pytest.approx(gradients["input"][2, 1, 3], abs=1e-4)
+
+
+def test_vectors_of_words_and_their_gradients():
+    texts = next(words.slices(pa.array(["Abc, ab abc", None, "é zz"])))[1]
+    found = toxicity.Words(texts)
+    assert len(found.hashes) == 4 and found.word[0] == found.word[2] and list(found.first) == [0, 3, 3, 5]
+    assert sorted(found.spelling.length) == [2, 2, 2, 3]
+    vectors = toxicity.Vectors(found.hashes[1:])
+    rng = np.random.default_rng(1)
+    vectors.tables = {k: rng.standard_normal(t.shape) for k, t in vectors.tables.items()}
+    rows = vectors.rows(found.hashes)
+    assert list(rows) == [3, 0, 1, 2]
+    slope = rng.standard_normal((4, toxicity.FEATURES))
+    gradients = vectors.gradients(rows, found.spelling, slope)
+    abc = found.word[0]
+    character = found.spelling.only(np.array([abc])).characters[1]
+    for table, row in (("words", 0), ("characters", character)):
+        before = (vectors.of(rows, found.spelling).astype(float) * slope).sum()
+        vectors.tables[table][row, 2] += 1.0
+        assert (vectors.of(rows, found.spelling) * slope).sum() - before == pytest.approx(gradients[table][row, 2], abs=1e-4)
 
 
 def test_toxicity_on_held_out_documents(spark):
