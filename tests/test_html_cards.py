@@ -1,5 +1,6 @@
 """Card extraction: selector cases, and a render-then-extract round trip over landed cards."""
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfwatch.operators import cards as card_ops
 from shelfwatch.operators import pages as page_ops
+from shelfwatch.operators import pages as page_ops
 from shelfwatch.operators.html_cards import count_cards, page_cards
 from shelfwatch.sources import read_listing_cards
 
@@ -163,3 +165,15 @@ FRAGMENTS = [
 def test_tokenisers_agree_on_generated_markup(parts):
     html = "".join(parts)
     assert page_cards(html) == page_cards(html, standard=True)
+
+
+def _large_batch(pages: int) -> pa.RecordBatch:
+    html = '<article class="product_pod"><h3><a href="x">t</a></h3></article>'
+    fetched = pa.array([0] * pages, pa.timestamp("us", tz="UTC"))
+    return pa.RecordBatch.from_arrays([pa.array(range(pages)), pa.array([1] * pages, pa.int32()), fetched, pa.array([html] * pages)], names=["request_id", "page_no", "fetched_at", "html"])
+
+
+def test_cards_of_a_large_batch_are_handed_on_in_small_parts():
+    parts = list(page_ops._cards_udf([_large_batch(1000)]))
+    assert [r for part in parts for r in part.column("request_id").to_pylist()] == list(range(1000))
+    assert max(part.num_rows for part in parts) <= 100
