@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from shelfwatch.operators import cards as card_ops
 from shelfwatch.operators import pages as page_ops
-from shelfwatch.operators import pages as page_ops
 from shelfwatch.operators.html_cards import count_cards, page_cards
 from shelfwatch.sources import read_listing_cards
 
@@ -177,3 +176,9 @@ def test_cards_of_a_large_batch_are_handed_on_in_small_parts():
     parts = list(page_ops._cards_udf([_large_batch(1000)]))
     assert [r for part in parts for r in part.column("request_id").to_pylist()] == list(range(1000))
     assert max(part.num_rows for part in parts) <= 100
+
+
+def test_pages_of_a_large_batch_are_counted_in_small_parts():
+    parts = list(page_ops._count_udf([_large_batch(1000)]))
+    assert [n for part in parts for n in part.column("cards").to_pylist()] == [1] * 1000
+    assert max(part.num_rows for part in parts) <= 100
