@@ -6,10 +6,10 @@ byte, the two are linked, and these places cut the text into groups, each a run
 of A's tokens that covers the same bytes as a run of B's. How often two ids are
 linked in the whole corpus tells which ids of A stand for one of B.
 
-The work on a batch is a chain of Arrow operations: token lists are flattened
+The work on a batch is a chain of array operations: token lists are flattened
 with the index of their document, running sums of token lengths give the byte
-where each token ends, a hash join of A's and B's (document, end) rows yields
-the links, and grouped counts of id pairs are merged by Spark.
+where each token ends, looking up A's (document, end) keys among B's, which are
+in the same order, yields the links, and counts of id pairs are merged by Spark.
 
 Of two tokens that end together one is a suffix of the other. So there are at
 most as many different id pairs as both vocabularies have bytes, about half a
@@ -100,13 +100,13 @@ def word_spans(texts: W.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, ends, np.searchsorted(starts, texts.offsets)
 
 
-def _ends(tokens: pa.ListArray, n_bytes: np.ndarray, at: str) -> pa.Table:
-    """For every token, its position ``at`` and its key: the number of its document and, in the low 40 bits, the byte at which it ends there."""
-    ids, doc = pc.list_flatten(tokens), pc.list_parent_indices(tokens)
-    total = pc.cumulative_sum(pa.array(n_bytes).take(ids))
-    before = np.r_[0, total.to_numpy()][tokens.offsets.to_numpy()[:-1]]
-    end = pc.subtract(total, pa.array(before).take(doc))
-    return pa.table({"key": pc.add(pc.shift_left(doc.cast(pa.int64()), 40), end), at: pa.array(np.arange(len(ids)))})
+def _ends(tokens: pa.ListArray, n_bytes: np.ndarray) -> np.ndarray:
+    """For every token, the number of its document and, in the low 40 bits, the byte at which it ends there. No token is empty, so these ascend."""
+    offsets = tokens.offsets.to_numpy()
+    total = np.zeros(offsets[-1] + 1, np.int64)
+    np.cumsum(n_bytes[tokens.values.to_numpy()], out=total[1:])
+    sizes = np.diff(offsets)
+    return total[1:] + np.repeat((np.arange(len(sizes)) << 40) - total[offsets[:-1]], sizes)
 
 
 def _joined(ids: pa.Array, edges: np.ndarray) -> pa.Array:
@@ -116,12 +116,14 @@ def _joined(ids: pa.Array, edges: np.ndarray) -> pa.Array:
 
 def align(a: pa.ListArray, b: pa.ListArray, bytes_a: np.ndarray, bytes_b: np.ndarray) -> list[pa.Array]:
     """The columns of ``ALIGNMENT`` for documents with the tokens ``a`` and ``b``."""
-    links = _ends(a, bytes_a, "at_a").join(_ends(b, bytes_b, "at_b"), "key", join_type="inner", use_threads=False).sort_by("at_a").combine_chunks()
-    edges = pa.array(np.searchsorted(links["key"].to_numpy() >> 40, np.arange(len(a) + 1)), pa.int32())
-    sides = [(pc.list_flatten(tokens), links[at].combine_chunks()) for tokens, at in ((a, "at_a"), (b, "at_b"))]
-    parts = [_joined(ids, np.r_[0, at.to_numpy() + 1]) for ids, at in sides]
+    ends_a, ends_b = _ends(a, bytes_a), _ends(b, bytes_b)
+    place = np.searchsorted(ends_b, ends_a)
+    linked = np.append(ends_b, -1)[place] == ends_a
+    edges = pa.array(np.searchsorted(ends_a[linked] >> 40, np.arange(len(a) + 1)), pa.int32())
+    sides = [(a.values, np.flatnonzero(linked)), (b.values, place[linked])]
+    parts = [_joined(ids, np.r_[0, at + 1]) for ids, at in sides]
     groups = pc.binary_join(pa.ListArray.from_arrays(edges, pc.binary_join_element_wise(*parts, "|")), ";")
-    link_a, link_b = (pa.ListArray.from_arrays(edges, ids.take(at)) for ids, at in sides)
+    link_a, link_b = (pa.ListArray.from_arrays(edges, ids.take(pa.array(at))) for ids, at in sides)
     return [a.value_lengths(), b.value_lengths(), groups, link_a, link_b]
 
 
@@ -163,16 +165,15 @@ def with_alignment(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     return docs.mapInArrow(run, schema)
 
 
-def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Table]]:
-    """Parts of the batches, each with its links as rows (doc, a, b)."""
+def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Parts of the batches, each with its links, A's id in the upper half of a number and B's in the lower, and where each document's links start."""
     for batch in batches:
         offsets, at = batch.column("link_a").offsets.to_numpy(), 0
         while at < batch.num_rows:
             end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + LINKS_AT_ONCE, side="right")) - 1)
             part = batch.slice(at, end - at)
-            a, b = (pc.list_flatten(part.column(c)) for c in ("link_a", "link_b"))
-            doc = np.repeat(np.arange(part.num_rows), np.diff(offsets[at : end + 1]))
-            yield part, pa.table({"doc": doc, "a": a, "b": b})
+            a, b = (part.column(c).flatten().to_numpy().astype(np.int64) for c in ("link_a", "link_b"))
+            yield part, a << 32 | b, offsets[at : end + 1] - offsets[at]
             at = end
 
 
@@ -180,12 +181,14 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     """(a, b, n, best): how often two ids are linked, and whether no other id of A is linked more often to ``b``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = pa.table({"a": pa.array([], pa.int32()), "b": pa.array([], pa.int32()), "n": pa.array([], pa.int64())})
-        for _, links in _links(batches):
-            part = links.group_by(["a", "b"], use_threads=False).aggregate([([], "count_all")]).rename_columns({"count_all": "n"})
-            merged = pa.concat_tables([total, part.select(["a", "b", "n"])]).group_by(["a", "b"], use_threads=False).aggregate([("n", "sum")])
-            total = merged.rename_columns({"n_sum": "n"}).select(["a", "b", "n"])
-        yield from total.combine_chunks().to_batches()
+        links, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for _, part, _ in _links(batches):
+            found, times = np.unique(part, return_counts=True)
+            at = np.searchsorted(links, found)
+            known = np.append(links, -1)[at] == found
+            n[at[known]] += times[known]
+            links, n = np.insert(links, at[~known], found[~known]), np.insert(n, at[~known], times[~known])
+        yield pa.RecordBatch.from_arrays([pa.array(links >> 32, pa.int32()), pa.array(links & 0xFFFFFFFF, pa.int32()), pa.array(n)], names=["a", "b", "n"])
 
     counts = aligned.select("link_a", "link_b").mapInArrow(count, "a int, b int, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
     return counts.withColumn("best", F.col("n") == F.max("n").over(Window.partitionBy("b")))
@@ -193,19 +196,17 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 
 def with_link_figures(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     """Replace the links of ``aligned`` with their number, how many are the best for their id of B, and the sum of their counts."""
-    shared = aligned.sparkSession.sparkContext.broadcast(counts.toArrow())
+    pairs = counts.select((F.shiftleft(F.col("a").cast("long"), 32) + F.col("b")).alias("link"), "n", F.col("best").cast("long").alias("best")).toArrow().sort_by("link")
+    shared = aligned.sparkSession.sparkContext.broadcast([pairs[c].to_numpy() for c in ("link", "best", "n")])
     kept = [f for f in aligned.schema.fields if f.name not in ("link_a", "link_b")]
     schema = T.StructType([*kept, *[T.StructField(c, T.LongType()) for c in ("n_links", "n_best", "count_sum")]])
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = shared.value
-        for batch, links in _links(batches):
-            found = links.join(counts, ["a", "b"], use_threads=False)
-            found = found.append_column("is_best", found["best"].cast(pa.int64()))
-            sums = found.group_by("doc", use_threads=False).aggregate([([], "count_all"), ("is_best", "sum"), ("n", "sum")])
-            values = np.zeros((3, batch.num_rows), np.int64)
-            values[:, sums["doc"].to_numpy()] = [sums[c].to_numpy() for c in ("count_all", "is_best_sum", "n_sum")]
-            columns = [*(batch.column(f.name) for f in kept), *map(pa.array, values)]
+        known, *figures = shared.value
+        for batch, links, first in _links(batches):
+            at = np.searchsorted(known, links)
+            totals = [np.diff(np.r_[0, np.cumsum(figure[at])][first]) for figure in figures]
+            columns = [*(batch.column(f.name) for f in kept), *(pa.array(c, pa.int64()) for c in (np.diff(first), *totals))]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return aligned.mapInArrow(look_up, schema)

@@ -2,6 +2,8 @@
 
 import os
 import random
+import subprocess
+import sys
 from collections import Counter
 from itertools import accumulate
 
@@ -95,3 +97,22 @@ def test_alignment_equals_plain_loops(spark, monkeypatch):
 def test_an_empty_table_has_no_alignment(spark):
     aligned = alignment.with_alignment(documents(spark, [(1, "text", None, None)]).limit(0))
     assert alignment.with_link_figures(aligned, alignment.link_counts(aligned)).count() == 0
+
+
+ALIGN_MANY = """
+import resource, numpy as np, pyarrow as pa
+from shelfwatch.llm.alignment import align
+
+n = 1_000_000
+tokens = pa.ListArray.from_arrays(pa.array([0, n], pa.int32()), pa.array(np.ones(n, np.int32)))
+before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+columns = align(tokens, tokens, np.ones(2, np.int64), np.ones(2, np.int64))
+assert len(columns[3][0]) == n
+print(1024 * (resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before) // n)
+"""
+
+
+def test_alignment_takes_little_memory_per_token():
+    """Measured in a process of its own, whose peak no other test has raised."""
+    done = subprocess.run([sys.executable, "-c", ALIGN_MANY], capture_output=True, text=True, check=True, env={**os.environ, "PYTHONPATH": os.pathsep.join(sys.path)})
+    assert int(done.stdout) < 120, "bytes per token"
